@@ -1,0 +1,6 @@
+"""SQL statements (DuckDB dialect) of what some jobs return, for testing them.
+
+Each statement reads the tables as views named after them.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
