@@ -19,14 +19,15 @@ _HALF = float(2**32)
 EXACT_TYPE = "decimal(38,0)"
 
 
-def exact_units(value: Column) -> Column:
-    """``value * 2**60`` as an exact DECIMAL(38,0) integer.
+def exact_units(value: Column, bits: int = UNIT_BITS) -> Column:
+    """``value * 2**bits`` as an exact DECIMAL(38,0) integer.
 
     A plain cast of a large double to decimal goes through its shortest
     decimal text and is not exact, so the scaled value is split into two
-    halves that are each exact as BIGINT and recombined in decimal.
+    halves that are each exact as BIGINT and recombined in decimal.  Exact
+    when ``value * 2**bits`` is an integer below 2**95.
     """
-    scaled = value * F.lit(UNIT_SCALE)
+    scaled = value * F.lit(float(2**bits))
     high = F.floor(scaled / F.lit(_HALF))
     low = scaled - high * F.lit(_HALF)
     return (
