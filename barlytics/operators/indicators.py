@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barlytics import SERIES_KEYS
 from barlytics.functions.exact import exact_units, units_to_double
 from barlytics.operators.series import (
+    ROW_NUMBER,
     before_window,
     row_number_col,
     running_window,
@@ -30,10 +31,12 @@ PREFIX = "_prefix"
 
 def with_exact_prefix(df: DataFrame, column: str = "close", keys: Sequence[str] = SERIES_KEYS, order: str = "date") -> DataFrame:
     """Add ``_rn`` and the exact running sum of ``column`` (in 2**-60 units)."""
-    df = with_row_number(df, keys, order)
     if PREFIX in df.columns:
-        return df
-    return df.withColumn(PREFIX, F.sum(exact_units(F.col(column))).over(running_window(keys, order)))
+        return with_row_number(df, keys, order)
+    prefix = F.sum(exact_units(F.col(column))).over(running_window(keys, order)).alias(PREFIX)
+    if ROW_NUMBER in df.columns:
+        return df.select("*", prefix)
+    return df.select("*", F.row_number().over(series_window(keys, order)).alias(ROW_NUMBER), prefix)
 
 
 def window_sum(length: int, keys: Sequence[str] = SERIES_KEYS, order: str = "date") -> Column:
@@ -76,11 +79,11 @@ def moving_averages(
     series average whatever rows exist.
     """
     df = with_exact_prefix(df, column, keys, order)
-    for name, length in windows.items():
+    for length in windows.values():
         if length < 1:
             raise ValueError(f"window length must be positive, got {length}")
-        df = df.withColumn(name, mean_from_sum(window_sum(length, keys, order), window_count(length)))
-    return df
+    means = [mean_from_sum(window_sum(length, keys, order), window_count(length)).alias(name) for name, length in windows.items()]
+    return df.select("*", *means)
 
 
 def moving_average(
@@ -102,9 +105,10 @@ def directional_movement(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, order
     after rounding to six decimals, so equal moves give 0 to both sides.
     """
     w = series_window(keys, order)
-    prev_high = F.lag("high").over(w)
-    prev_low = F.lag("low").over(w)
-    prev_close = F.lag("close").over(w)
+    df = df.select(
+        "*", F.lag("high").over(w).alias("_ph"), F.lag("low").over(w).alias("_pl"), F.lag("close").over(w).alias("_pc")
+    )
+    prev_high, prev_low, prev_close = F.col("_ph"), F.col("_pl"), F.col("_pc")
     up = F.col("high") - prev_high
     down = prev_low - F.col("low")
     up_r = F.round(up, 6)
@@ -117,6 +121,7 @@ def directional_movement(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, order
         df.withColumn("tr", F.when(~first, true_range))
         .withColumn("plus_dm", F.when(~first, F.when((up_r > down_r) & (up_r > 0), up).otherwise(F.lit(0.0))))
         .withColumn("minus_dm", F.when(~first, F.when((down_r > up_r) & (down_r > 0), down).otherwise(F.lit(0.0))))
+        .drop("_ph", "_pl", "_pc")
     )
 
 
@@ -165,21 +170,30 @@ def wilder_smooth_many(
     seed_frame = w.rowsBetween(-(length - 1), 0)
     in_block = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     growth = F.pow(F.lit(decay), F.col("_off"))
-    for source, target in columns.items():
-        weighted = F.when(rn == seed_row, F.avg(F.col(source)).over(seed_frame)).when(
-            rn > seed_row, F.col(source) / F.lit(float(length))
-        )
-        df = df.withColumn(f"_u_{target}", weighted)
-    for _source, target in columns.items():
-        df = df.withColumn(
-            f"_local_{target}", growth * F.sum(F.col(f"_u_{target}") / growth).over(in_block)
-        )
-    for _source, target in columns.items():
-        carry = F.last(F.when(F.col("_off") == block - 1, F.col(f"_local_{target}")), ignorenulls=True).over(
-            before_window(keys, order)
+    weighted = [
+        F.when(rn == seed_row, F.avg(F.col(source)).over(seed_frame))
+        .when(rn > seed_row, F.col(source) / F.lit(float(length)))
+        .alias(f"_u_{target}")
+        for source, target in columns.items()
+    ]
+    df = df.select("*", *weighted)
+    local = [
+        (growth * F.sum(F.col(f"_u_{target}") / growth).over(in_block)).alias(f"_local_{target}")
+        for target in columns.values()
+    ]
+    df = df.select("*", *local)
+    carries = [
+        F.last(F.when(F.col("_off") == block - 1, F.col(f"_local_{target}")), ignorenulls=True)
+        .over(before_window(keys, order))
+        .alias(f"_carry_{target}")
+        for target in columns.values()
+    ]
+    df = df.select("*", *carries)
+    for target in columns.values():
+        smoothed = F.col(f"_local_{target}") + F.pow(F.lit(decay), F.col("_off") + 1) * F.coalesce(
+            F.col(f"_carry_{target}"), F.lit(0.0)
         )
-        smoothed = F.col(f"_local_{target}") + F.pow(F.lit(decay), F.col("_off") + 1) * F.coalesce(carry, F.lit(0.0))
-        df = df.withColumn(target, F.when(rn >= seed_row, smoothed))
+        df = df.withColumn(target, F.when(rn >= seed_row, smoothed)).drop(f"_carry_{target}")
     return df.drop("_blk", "_off", *[f"_u_{t}" for t in columns.values()], *[f"_local_{t}" for t in columns.values()])
 
 

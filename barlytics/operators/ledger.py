@@ -149,8 +149,48 @@ def account_ledger(
     order: str = "date",
     with_trades: bool = True,
 ) -> DataFrame:
-    """The whole ledger in one pass: cash, shares, values, returns, growth,
-    drawdown and (optionally) closing-trade marks, for per-series metrics."""
-    df = period_returns(equity_curve(orders, capital, keys, order), keys, order)
-    df = drawdown(cumulative_growth(df, keys, order), keys, order)
-    return mark_trades(df, keys, order) if with_trades else df
+    """The whole ledger in one sorted pass: cash, shares, values, returns,
+    growth, drawdown and (optionally) closing-trade marks.
+
+    Same results as chaining ``equity_curve``, ``period_returns``,
+    ``cumulative_growth``, ``drawdown`` and ``mark_trades``, but independent
+    window expressions share a window node, so the series is walked four
+    times instead of nine.
+    """
+    df = with_row_number(orders, keys, order)
+    run, before, w = running_window(keys, order), before_window(keys, order), series_window(keys, order)
+    pos = F.col("positions")
+    defined = ~((row_number_col() == 1) & pos.isNull())
+    kept = F.when(pos.isin(1, -1) & ~((pos == 1) & (F.col("close") == 0)), pos)
+    df = df.select(
+        "*",
+        F.when(defined, _capital(capital) - F.sum(F.coalesce(pos, F.lit(0)) * F.col("close")).over(run)).alias("cash"),
+        F.when(defined, F.sum(F.coalesce(pos, F.lit(0)).cast("bigint")).over(run)).alias("shares"),
+        kept.alias("_kept"),
+        F.last(kept, ignorenulls=True).over(before).alias("_prev_kept"),
+    )
+    df = df.withColumn("holdings_value", F.col("shares") * F.col("close")).withColumn(
+        "total_value", F.col("cash") + F.col("holdings_value")
+    )
+    effective = F.col("_kept").isNotNull() & (F.col("_kept") != F.coalesce(F.col("_prev_kept"), F.lit(-1)))
+    df = df.withColumn("_opens", effective & (F.col("_kept") == 1)).withColumn(
+        "_closes", F.coalesce(effective & (F.col("_kept") == -1), F.lit(False))
+    )
+    entry = F.last(
+        F.when(F.col("_opens"), F.struct(F.col(order).alias("d"), F.col("close").alias("p"))), ignorenulls=True
+    ).over(before)
+    change = F.try_divide(F.col("total_value"), F.lag("total_value").over(w)) - F.lit(1.0)
+    df = df.select("*", F.coalesce(change, F.lit(0.0)).alias("returns"), F.when(F.col("_closes"), entry).alias("_entry"))
+    df = df.withColumn("growth", F.product(F.lit(1.0) + F.col("returns")).over(run))
+    df = df.withColumn("peak", F.max("growth").over(run)).withColumn(
+        "drawdown", (F.col("growth") - F.col("peak")) / F.col("peak")
+    )
+    df = (
+        df.withColumn("entry_date", F.col("_entry.d"))
+        .withColumn("entry_price", F.col("_entry.p"))
+        .withColumn("trade_return", F.when(F.col("_closes"), (F.col("close") - F.col("entry_price")) / F.col("entry_price")))
+        .drop("_kept", "_prev_kept", "_opens", "_entry")
+    )
+    if not with_trades:
+        df = df.drop("_closes", "entry_date", "entry_price", "trade_return")
+    return df

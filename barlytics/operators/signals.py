@@ -69,7 +69,7 @@ def crossover_signal(
         short_sum = window_sum_by(_as_col(short_window), window_lengths, keys, order)
         long_sum = window_sum_by(_as_col(long_window), window_lengths, keys, order)
     short_n, long_n = window_count(_as_col(short_window)), window_count(_as_col(long_window))
-    df = df.withColumn("_short_sum", short_sum).withColumn("_long_sum", long_sum)
+    df = df.select("*", short_sum.alias("_short_sum"), long_sum.alias("_long_sum"))
     above = F.col("_short_sum") * long_n.cast("decimal(10,0)") > F.col("_long_sum") * short_n.cast("decimal(10,0)")
     return (
         df.withColumn("short_mavg", mean_from_sum(F.col("_short_sum"), short_n))

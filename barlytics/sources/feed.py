@@ -16,7 +16,9 @@ def read_bar_feed(spark: SparkSession, path: str, fmt: str = "parquet", **option
     """Scan landed deliveries (CSV, JSON or Parquet) with the declared feed schema."""
     reader = spark.read.schema(PRICE_FEED).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        # Tickers are kept exactly as delivered, padding included.
+        reader = reader.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+        reader = reader.option("ignoreTrailingWhiteSpace", "false")
     return reader.options(**options).load(path)
 
 
