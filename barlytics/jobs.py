@@ -113,12 +113,17 @@ def scan_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bar keys whose valid deliveries disagree with each other or with the stored bar."""
+    """Bar keys whose valid deliveries disagree with each other or with the stored bar.
+
+    Distinct versions and batches are counted from per-key sets, which
+    combine map-side (a key's versions and batches are few even when it is
+    delivered very often).
+    """
     valid = feed_source.valid_feed_bars(read_table(spark, data_dir, "price_feed"))
     values = F.struct(*feed_source.VALUES)
     per_key = valid.groupBy("ticker", "date").agg(
-        F.count_distinct(values).alias("versions"),
-        F.count_distinct("batch_id").alias("batches"),
+        F.size(F.collect_set(values)).alias("versions"),
+        F.size(F.collect_set("batch_id")).alias("batches"),
         F.min("close").alias("min_close"),
         F.max("close").alias("max_close"),
         F.min(values).alias("_lo"),
@@ -543,7 +548,8 @@ def sweep_sharpe_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_forward_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ticker and yearly fold: window pair chosen on the prior three years, tested on the next."""
+    """Per ticker and test year: the window pair with the best Sharpe ratio over the three
+    previous years, its results in the test year, and the chained out-of-sample return."""
     heads, reps = _news(spark, data_dir)
     return sweep.walk_forward(_bars(spark, data_dir), heads, reps)
 

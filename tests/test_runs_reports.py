@@ -126,3 +126,37 @@ def test_duplicate_and_invalid_runs(spark, odd_dir):
     want = {r.run_id: (sizes.loc[r.k, "min"], sizes.loc[r.k, "count"]) for r in keyed.itertuples() if sizes.loc[r.k, "count"] > 1}
     got = {r.run_id: (r.first_run_id, r.copies) for r in jobs.duplicate_runs(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_walk_forward_matches_brute_force(spark, sf001):
+    got = jobs.walk_forward_optimization(spark, sf001).toPandas()
+    bars = pd.read_parquet(f"{sf001}/stock_prices.parquet").sort_values(["ticker", "date"])
+    news, labels = _news(sf001)
+    tickers = sorted(got.ticker.unique())[:2]
+    for t in tickers:
+        g = bars[bars.ticker == t].reset_index(drop=True)
+        years = pd.Series([d.year for d in g.date])
+        per_pair = {}
+        for s, l in window_grid():
+            rows = model.signals(g, s, l, 25, news, labels)
+            ledger, trades, _ = model.backtest([x["close"] for x in rows], [x["positions"] for x in rows])
+            per_pair[(s, l)] = pd.DataFrame({"year": years, "r": ledger["returns"]})
+        chained = 1.0
+        for test_year in sorted(got[got.ticker == t].test_year):
+            best = None
+            for (s, l), frame in per_pair.items():
+                train = frame[(frame.year >= test_year - 3) & (frame.year < test_year)].r
+                if len(train) < 2:
+                    continue
+                std = train.std()
+                sharpe = 0.0 if std == 0 else train.mean() * 252 / (std * math.sqrt(252))
+                key = (sharpe, -s, -l)
+                if best is None or key > best[0]:
+                    best = (key, s, l)
+            row = got[(got.ticker == t) & (got.test_year == test_year)].iloc[0]
+            assert (row.short_window, row.long_window) == (best[1], best[2]), (t, test_year)
+            test = per_pair[(best[1], best[2])]
+            growth = float((1 + test[test.year == test_year].r).prod())
+            chained *= growth
+            assert close_enough((growth - 1) * 100, row.test_return_pct, rel=1e-7, abs_=1e-7)
+            assert close_enough((chained - 1) * 100, row.chained_return_pct, rel=1e-7, abs_=1e-7)
