@@ -571,3 +571,38 @@ def cli_backtest(spark: SparkSession, data_dir: str, ticker: str = "ZQXR",
         F.concat(F.lit("--- Backtest Performance for "), F.col("company_name"), F.lit(" ("), F.col("ticker"), F.lit(") ---")).alias("line"),
     )
     return title.unionByName(lines.select(F.col("metric_order").alias("line_no"), "line"))
+
+
+# ---------------------------------------------------------------- further studies
+
+
+def ticker_news_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default strategy's metrics when a buy is vetoed only by news about its own ticker.
+
+    Headlines attach by (date, ticker), so market-wide news (no ticker) is
+    ignored; compare with ``backtest_summary`` to see what company-specific
+    news alone changes.
+    """
+    heads, reps = _news(spark, data_dir)
+    signals_df = strategy.generate_signals(
+        _bars(spark, data_dir), SHORT, LONG, THRESHOLD, heads, reps, by_ticker=True, keep_internal=True
+    )
+    return summarize(ledger.account_ledger(signals_df, CAPITAL), CAPITAL).select("ticker", *METRIC_COLUMNS)
+
+
+def yearly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-year performance of the default strategy per ticker.
+
+    ``return_pct`` compounds the year's bar returns; ``end_value`` is the
+    account value on the year's last bar; ``trades`` counts trades closed in
+    the year.  Grouping by (ticker, year) reuses the ledger's partitioning.
+    """
+    df = _default_ledger(spark, data_dir)
+    yearly = df.groupBy("ticker", F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("bars"),
+        ((F.product(F.lit(1.0) + F.col("returns")) - F.lit(1.0)) * F.lit(100.0)).alias("return_pct"),
+        F.max_by("total_value", "date").alias("end_value"),
+        F.count_if(F.col("_closes")).alias("trades"),
+    )
+    return yearly.select("ticker", F.col("year").cast("int"), F.col("bars").cast("bigint"), "return_pct", "end_value",
+                         F.col("trades").cast("bigint"))

@@ -51,6 +51,7 @@ def headline_labels(headlines: DataFrame, replies: DataFrame | None, by_ticker:
     return daily.join(labels, "headline_id", "left")
 
 
+
 def indicator_signals(
     bars: DataFrame,
     short_window: int | str = DEFAULT_SHORT,

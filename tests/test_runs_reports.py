@@ -160,3 +160,30 @@ def test_walk_forward_matches_brute_force(spark, sf001):
             chained *= growth
             assert close_enough((growth - 1) * 100, row.test_return_pct, rel=1e-7, abs_=1e-7)
             assert close_enough((chained - 1) * 100, row.chained_return_pct, rel=1e-7, abs_=1e-7)
+
+
+def test_ticker_news_backtest_matches_model(spark, sf001):
+    got = jobs.ticker_news_backtest(spark, sf001).toPandas().set_index("ticker")
+    bars = pd.read_parquet(f"{sf001}/stock_prices.parquet").sort_values(["ticker", "date"])
+    heads = pd.read_parquet(f"{sf001}/headlines.parquet").dropna(subset=["ticker"])
+    _, labels = _news(sf001)
+    for t, g in bars.groupby("ticker"):
+        news = {}
+        for r in heads[heads.ticker == t].sort_values("headline_id").itertuples():
+            news.setdefault(r.news_date, (r.headline_id, r.headline))
+        rows = model.signals(g.reset_index(drop=True), news=news, labels=labels)
+        _, _, m = model.backtest([x["close"] for x in rows], [x["positions"] for x in rows])
+        for k in METRICS:
+            v = got.loc[t, k]
+            assert close_enough(m[k], None if pd.isna(v) else v), (t, k)
+
+
+def test_yearly_returns_compound_to_total(spark, sf001):
+    yearly = jobs.yearly_returns(spark, sf001).toPandas()
+    summary = jobs.backtest_summary(spark, sf001).toPandas().set_index("ticker")
+    for t, g in yearly.groupby("ticker"):
+        growth = float((1 + g.return_pct / 100).prod())
+        final = summary.loc[t, "final_portfolio_value"]
+        if not pd.isna(final):
+            assert close_enough(growth, final / 100000.0, rel=1e-9)
+        assert g.trades.sum() == summary.loc[t, "total_trades"]
