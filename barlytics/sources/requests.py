@@ -13,6 +13,9 @@ from barlytics.sources.store import BarStore, append_prices, latest_dates
 # then shuffles on (ticker, year) so one ticker's requests and bars spread
 # over its years instead of meeting in one task.
 MAX_BROADCAST_REQUESTS = 1_000_000
+# Up to this many distinct requested tickers, the ticker list is also pushed
+# into the bar scan as an IN filter (row groups of other tickers are skipped).
+MAX_PUSHED_TICKERS = 1_000
 
 
 def _in_range(bars: DataFrame, reqs: DataFrame, start: str, end: str) -> Column:
@@ -39,6 +42,7 @@ def bars_in_ranges(
     reqs = requests.where(F.col("ticker").isNotNull() & (F.col(end) > F.col(start)))
     keep = ["ticker", start, end, *[c for c in request_cols if c not in ("ticker", start, end)]]
     reqs = reqs.select(*keep)
+    bars = prune_to_requests(bars, reqs, start, end)
     if reqs.count() <= max_broadcast:
         side = F.broadcast(reqs)
         joined = bars.join(side, _in_range(bars, side, start, end), how)
@@ -55,6 +59,25 @@ def bars_in_ranges(
     return joined.select(*[reqs[c] for c in keep], *[bars[c] for c in BAR_COLUMNS if c != "ticker"])
 
 
+def prune_to_requests(bars: DataFrame, reqs: DataFrame, start: str, end: str) -> DataFrame:
+    """Restrict a bar scan to the requests' overall date range (and tickers, when few).
+
+    These are plain literal filters, so Catalyst pushes them into the
+    Parquet scan and row groups outside them are skipped; the exact
+    per-request range is still applied by the join.
+    """
+    stats = reqs.agg(
+        F.min(start).alias("lo"), F.max(end).alias("hi"), F.count_distinct("ticker").alias("n")
+    ).first()
+    if stats["lo"] is None:
+        return bars.where(F.lit(False))
+    bars = bars.where((F.col("date") >= F.lit(stats["lo"])) & (F.col("date") < F.lit(stats["hi"])))
+    if stats["n"] <= MAX_PUSHED_TICKERS:
+        tickers = [r["ticker"] for r in reqs.select("ticker").distinct().collect()]
+        bars = bars.where(F.col("ticker").isin(tickers))
+    return bars
+
+
 def scan_prices(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Each request's stored bars in its half-open range (end excluded)."""
     paired = bars_in_ranges(requests, bars)

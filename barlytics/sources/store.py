@@ -34,8 +34,14 @@ class BarStore:
         return self.spark.read.schema(BARS).parquet(*self.base_paths).unionByName(appended)
 
     def append(self, new_bars: DataFrame) -> None:
-        """Write new bars as a segment (the caller guarantees they are new keys)."""
-        new_bars.select(*BAR_COLUMNS).write.mode("append").parquet(self.append_dir)
+        """Write new bars as a segment (the caller guarantees they are new keys).
+
+        Rows are sorted by (ticker, date) within each file, so Parquet row-group
+        statistics let later scans skip other tickers and dates.
+        """
+        new_bars.select(*BAR_COLUMNS).sortWithinPartitions("ticker", "date").write.mode("append").parquet(
+            self.append_dir
+        )
 
 
 def append_prices(candidates: DataFrame, stored: DataFrame) -> DataFrame:

@@ -52,7 +52,13 @@ class UpsertBarStore:
         best = valid.groupBy("ticker", "date").agg(
             F.max_by(F.struct(*VERSION_SCHEMA.fieldNames()), order).alias("_v")
         ).select("_v.*")
-        fresh = best.join(self.base().select("ticker", "date"), ["ticker", "date"], "left_anti")
+        span = valid.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+        stored = self.base().select("ticker", "date")
+        if span["lo"] is not None:
+            # Only stored keys inside the micro-batch's dates can collide; the
+            # literal range is pushed into the scan of the initial store.
+            stored = stored.where((F.col("date") >= F.lit(span["lo"])) & (F.col("date") <= F.lit(span["hi"])))
+        fresh = best.join(stored, ["ticker", "date"], "left_anti")
         self.versions.write(fresh, epoch)
         return fresh
 
