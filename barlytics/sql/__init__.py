@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``.sql`` file is named after the job it describes and reads the tables
 as views named after them.  Tests run these statements and compare.

@@ -1,4 +1,4 @@
-"""Each job with a reference SQL statement returns what DuckDB computes from it."""
+"""Each job with an expected-result SQL statement returns what DuckDB computes from it."""
 
 import math
 import os
