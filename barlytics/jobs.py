@@ -244,17 +244,14 @@ def signal_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, orders kept by each stage: crossovers, gate, news candidates, veto."""
-    heads, reps = _news(spark, data_dir)
-    df = strategy.attach_news(_gated(_bars(spark, data_dir)), strategy.headline_labels(heads, reps))
-    df = df.withColumn("_gated", F.col("positions")).transform(signals.sentiment_veto)
-    raw = F.col("signal") - F.lag("signal").over(signals.series_window(("ticker",), "date"))
-    df = df.withColumn("_raw", raw)
+    df = _default_signals(spark, data_dir, keep_internal=True)
+    crossed, gated, final = F.col("_crossover_positions"), F.col("_gated_positions"), F.col("positions")
     return df.groupBy("ticker").agg(
-        F.count_if(F.col("_raw").isin(1, -1)).cast("bigint").alias("crossovers"),
-        F.count_if(F.col("_gated").isin(1, -1)).cast("bigint").alias("after_gate"),
-        F.count_if((F.col("_gated") == 1) & F.col("headline_id").isNotNull()).cast("bigint").alias("candidates"),
-        F.count_if((F.col("_gated") == 1) & (F.col("positions") == 0)).cast("bigint").alias("vetoed"),
-        F.count_if(F.col("positions").isin(1, -1)).cast("bigint").alias("after_veto"),
+        F.count_if(crossed.isin(1, -1)).cast("bigint").alias("crossovers"),
+        F.count_if(gated.isin(1, -1)).cast("bigint").alias("after_gate"),
+        F.count_if((gated == 1) & F.col("headline_id").isNotNull()).cast("bigint").alias("candidates"),
+        F.count_if((gated == 1) & (final == 0)).cast("bigint").alias("vetoed"),
+        F.count_if(final.isin(1, -1)).cast("bigint").alias("after_veto"),
     )
 
 
@@ -266,13 +263,8 @@ def trade_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 def veto_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buys cancelled by negative news, with the headline and the raw reply behind each."""
     df = _default_signals(spark, data_dir, keep_internal=True)
-    vetoed = F.col("label") == "Negative"
-    raw = F.col("signal") - F.lag("signal").over(signals.series_window(("ticker",), "date"))
-    df = df.withColumn("_raw", raw)
-    gated_buy = (F.col("_raw") == 1) & ~(F.coalesce(F.col("adx") < THRESHOLD, F.lit(False)))
-    return df.where(gated_buy & vetoed & (F.col("positions") == 0)).select(
-        "ticker", "date", "close", "headline_id", "headline", "reply"
-    )
+    vetoed = (F.col("_gated_positions") == 1) & (F.col("positions") == 0)
+    return df.where(vetoed).select("ticker", "date", "close", "headline_id", "headline", "reply")
 
 
 def attach_company_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,13 +62,17 @@ def indicator_signals(
     adx_length: int = ADX_LENGTH,
     window_lengths: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Averages, ADX, signal, orders and the trend gate (no news yet)."""
+    """Averages, ADX, signal, orders and the trend gate (no news yet).
+
+    The orders before the gate and after it are kept in the internal columns
+    ``_crossover_positions`` and ``_gated_positions`` for stage-by-stage reports.
+    """
     require_columns(bars, ["open", "high", "low", "close"], "generate_signals")
     check_windows(short_window, long_window)
     df = crossover_signal(bars, short_window, long_window, keys, order, window_lengths)
     df = adx(df, adx_length, keys, order)
-    df = crossover_orders(df, keys, order)
-    return adx_gate(df, adx_threshold)
+    df = crossover_orders(df, keys, order).withColumn("_crossover_positions", F.col("positions"))
+    return adx_gate(df, adx_threshold).withColumn("_gated_positions", F.col("positions"))
 
 
 def attach_news(signals: DataFrame, news: DataFrame, by_ticker: bool = False) -> DataFrame:
