@@ -13,6 +13,9 @@ from barlytics.sources.store import BarStore, append_prices, latest_dates
 # then shuffles on (ticker, year) so one ticker's requests and bars spread
 # over its years instead of meeting in one task.
 MAX_BROADCAST_REQUESTS = 1_000_000
+# Salt buckets of the large-table path: a hot ticker's requests for one year
+# are split over this many tasks (its bars are copied to each bucket).
+RANGE_JOIN_SALTS = 16
 # Up to this many distinct requested tickers, the ticker list is also pushed
 # into the bar scan as an IN filter (row groups of other tickers are skipped).
 MAX_PUSHED_TICKERS = 1_000
@@ -36,8 +39,11 @@ def bars_in_ranges(
     ``how`` is "inner" (request columns plus bar columns) or "left_semi"
     (rows of ``bars``, with all their columns, inside any request).  Requests are counted first: a small request
     table is broadcast to the bar scan, so the pairing happens map-side; a
-    large one joins on (ticker, year), with each request exploded over the
-    years it spans.
+    large one joins on (ticker, year, salt): each request is exploded over
+    the years it spans and given one of ``RANGE_JOIN_SALTS`` buckets, and
+    each bar is copied to every bucket, so even a ticker holding a third of
+    all requests spreads over years times buckets tasks.  The semi join keeps
+    the (ticker, year) key without salt, since it never multiplies rows.
     """
     reqs = requests.where(F.col("ticker").isNotNull() & (F.col(end) > F.col(start)))
     keep = ["ticker", start, end, *[c for c in request_cols if c not in ("ticker", start, end)]]
@@ -51,11 +57,17 @@ def bars_in_ranges(
         side = reqs.withColumn("_year", F.explode(years))
         keyed = bars.withColumn("_year", F.year("date"))
         cond = _in_range(keyed, side, start, end) & (keyed["_year"] == side["_year"])
-        joined = keyed.join(side, cond, how)
-        if how == "inner":
-            joined = joined.drop(keyed["_year"])
+        if how == "left_semi":
+            # A semi join never multiplies rows, so it needs no salt.
+            joined = keyed.join(side, cond, how).drop("_year")
+        else:
+            side = side.withColumn("_salt", F.pmod(F.xxhash64(*keep), F.lit(RANGE_JOIN_SALTS)))
+            salts = F.sequence(F.lit(0), F.lit(RANGE_JOIN_SALTS - 1)).cast("array<bigint>")
+            keyed = keyed.withColumn("_salt", F.explode(salts))
+            cond = cond & (keyed["_salt"] == side["_salt"])
+            joined = keyed.join(side, cond, how).drop(keyed["_year"]).drop(keyed["_salt"])
     if how == "left_semi":
-        return joined.drop("_year") if "_year" in joined.columns else joined
+        return joined
     return joined.select(*[reqs[c] for c in keep], *[bars[c] for c in BAR_COLUMNS if c != "ticker"])
 
 

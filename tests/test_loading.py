@@ -118,3 +118,19 @@ def test_sync_twice_is_stable(spark, sf001):
     second = sorted(tuple(r) for r in sync_prices(runs, store, feed).collect())
     assert first == second and store.read().count() == size
     assert len(first) >= jobs.scan_prices(spark, sf001).count()
+
+
+def test_large_request_path_matches_broadcast_path(spark, sf001):
+    from barlytics.sources.requests import bars_in_ranges
+
+    runs = spark.read.parquet(f"{sf001}/backtest_runs.parquet")
+    bars = spark.read.parquet(f"{sf001}/stock_prices.parquet")
+    small = sorted(tuple(r) for r in bars_in_ranges(runs, bars).collect())
+    large = sorted(tuple(r) for r in bars_in_ranges(runs, bars, max_broadcast=0).collect())
+    assert small == large and small
+    feed = valid_feed_bars(spark.read.parquet(f"{sf001}/price_feed.parquet"))
+    semi_small = sorted(tuple(r) for r in bars_in_ranges(runs, feed, request_cols=(), how="left_semi").collect())
+    semi_large = sorted(
+        tuple(r) for r in bars_in_ranges(runs, feed, request_cols=(), how="left_semi", max_broadcast=0).collect()
+    )
+    assert semi_small == semi_large
