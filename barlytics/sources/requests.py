@@ -48,8 +48,8 @@ def bars_in_ranges(
     reqs = requests.where(F.col("ticker").isNotNull() & (F.col(end) > F.col(start)))
     keep = ["ticker", start, end, *[c for c in request_cols if c not in ("ticker", start, end)]]
     reqs = reqs.select(*keep)
-    bars = prune_to_requests(bars, reqs, start, end)
-    if reqs.count() <= max_broadcast:
+    bars, count = prune_to_requests(bars, reqs, start, end)
+    if count <= max_broadcast:
         side = F.broadcast(reqs)
         joined = bars.join(side, _in_range(bars, side, start, end), how)
     else:
@@ -71,23 +71,25 @@ def bars_in_ranges(
     return joined.select(*[reqs[c] for c in keep], *[bars[c] for c in BAR_COLUMNS if c != "ticker"])
 
 
-def prune_to_requests(bars: DataFrame, reqs: DataFrame, start: str, end: str) -> DataFrame:
+def prune_to_requests(bars: DataFrame, reqs: DataFrame, start: str, end: str) -> tuple[DataFrame, int]:
     """Restrict a bar scan to the requests' overall date range (and tickers, when few).
 
     These are plain literal filters, so Catalyst pushes them into the
     Parquet scan and row groups outside them are skipped; the exact
-    per-request range is still applied by the join.
+    per-request range is still applied by the join.  Returns the pruned
+    bars and the number of requests (both from one small aggregate).
     """
     stats = reqs.agg(
-        F.min(start).alias("lo"), F.max(end).alias("hi"), F.count_distinct("ticker").alias("n")
+        F.count(F.lit(1)).alias("requests"), F.min(start).alias("lo"), F.max(end).alias("hi"),
+        F.count_distinct("ticker").alias("n"),
     ).first()
     if stats["lo"] is None:
-        return bars.where(F.lit(False))
+        return bars.where(F.lit(False)), 0
     bars = bars.where((F.col("date") >= F.lit(stats["lo"])) & (F.col("date") < F.lit(stats["hi"])))
     if stats["n"] <= MAX_PUSHED_TICKERS:
         tickers = [r["ticker"] for r in reqs.select("ticker").distinct().collect()]
         bars = bars.where(F.col("ticker").isin(tickers))
-    return bars
+    return bars, int(stats["requests"])
 
 
 def scan_prices(requests: DataFrame, bars: DataFrame) -> DataFrame:
