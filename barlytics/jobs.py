@@ -230,10 +230,10 @@ def sentiment_veto(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _default_signals(spark: SparkSession, data_dir: str, keep_internal: bool = False) -> DataFrame:
+def _default_signals(spark: SparkSession, data_dir: str, keep_internal: bool = False, with_text: bool = True) -> DataFrame:
     heads, reps = _news(spark, data_dir)
     return strategy.generate_signals(
-        _bars(spark, data_dir), SHORT, LONG, THRESHOLD, heads, reps, keep_internal=keep_internal
+        _bars(spark, data_dir), SHORT, LONG, THRESHOLD, heads, reps, keep_internal=keep_internal, with_text=with_text
     )
 
 
@@ -244,7 +244,7 @@ def signal_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, orders kept by each stage: crossovers, gate, news candidates, veto."""
-    df = _default_signals(spark, data_dir, keep_internal=True)
+    df = _default_signals(spark, data_dir, keep_internal=True, with_text=False)
     crossed, gated, final = F.col("_crossover_positions"), F.col("_gated_positions"), F.col("positions")
     return df.groupBy("ticker").agg(
         F.count_if(crossed.isin(1, -1)).cast("bigint").alias("crossovers"),
@@ -257,7 +257,7 @@ def signal_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart markers of the default strategy's final orders at the short average."""
-    return signals.trade_markers(_default_signals(spark, data_dir))
+    return signals.trade_markers(_default_signals(spark, data_dir, with_text=False))
 
 
 def veto_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,7 +376,7 @@ def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _default_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.account_ledger(_default_signals(spark, data_dir, keep_internal=True), CAPITAL)
+    return ledger.account_ledger(_default_signals(spark, data_dir, keep_internal=True, with_text=False), CAPITAL)
 
 
 def backtest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,7 +388,7 @@ def backtest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed long trades of the default strategy."""
-    return ledger.round_trip_trades(_default_signals(spark, data_dir, keep_internal=True))
+    return ledger.round_trip_trades(_default_signals(spark, data_dir, keep_internal=True, with_text=False))
 
 
 def position_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,7 +434,7 @@ def top_tickers_by_sharpe(spark: SparkSession, data_dir: str, top: int = 20) ->
 
 def trade_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of closed trade returns (default strategy)."""
-    trades = ledger.round_trip_trades(_default_signals(spark, data_dir, keep_internal=True))
+    trades = ledger.round_trip_trades(_default_signals(spark, data_dir, keep_internal=True, with_text=False))
     qs = [0.1, 0.5, 0.9]
     agg = trades.agg(
         F.percentile_approx("trade_return", qs, 10000).alias("_v"), F.count(F.lit(1)).alias("trades")

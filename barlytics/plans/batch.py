@@ -51,6 +51,7 @@ def run_backtests(
         keys=RUN_KEYS,
         window_lengths=lengths,
         keep_internal=True,
+        with_text=False,
     )
     _, summary = run_backtest(signals, "initial_capital", RUN_KEYS)
     return summary

@@ -38,17 +38,21 @@ SIGNAL_COLUMNS = ["date", "close", "short_mavg", "long_mavg", "adx", "signal", "
 MAX_HEADLINE_BYTES = 64 << 20
 
 
-def headline_labels(headlines: DataFrame, replies: DataFrame | None, by_ticker: bool = False) -> DataFrame:
-    """Per news date: the attached headline's id, text, label and chosen raw reply.
+def headline_labels(
+    headlines: DataFrame, replies: DataFrame | None, by_ticker: bool = False, with_text: bool = True
+) -> DataFrame:
+    """Per news date: the attached headline's id, label and (with text) its text and chosen raw reply.
 
     At most one row per calendar date, so the table stays small however
     many bars or headlines there are.
     """
     daily = daily_headlines(headlines, by_ticker)
     if replies is None:
-        return daily.withColumn("label", F.lit(None).cast("string")).withColumn("reply", F.lit(None).cast("string"))
-    labels = classify_from_replies(headlines, replies, keep_reply=True)
-    return daily.join(labels, "headline_id", "left")
+        news = daily.withColumn("label", F.lit(None).cast("string")).withColumn("reply", F.lit(None).cast("string"))
+    else:
+        labels = classify_from_replies(headlines, replies, keep_reply=True)
+        news = daily.join(labels, "headline_id", "left")
+    return news if with_text else news.drop("headline", "reply")
 
 
 
@@ -76,8 +80,15 @@ def indicator_signals(
 
 
 def attach_news(signals: DataFrame, news: DataFrame, by_ticker: bool = False) -> DataFrame:
-    """Join the per-date headline/label table; broadcast after a size check."""
+    """Join the per-date headline/label table.
+
+    Without text columns the table is fixed-width with at most one row per
+    calendar date, so it is broadcast as is; with text (or keyed by ticker)
+    it is broadcast only after its measured size passes a limit.
+    """
     keys = ["date", "ticker"] if by_ticker else ["date"]
+    if not by_ticker and "headline" not in news.columns and "reply" not in news.columns:
+        return signals.join(F.broadcast(news), keys, "left")
     side = broadcast_bounded(
         news,
         F.coalesce(F.length("headline"), F.lit(0)) + F.coalesce(F.length("reply"), F.lit(0)) + F.lit(48),
@@ -100,10 +111,13 @@ def generate_signals(
     window_lengths: Sequence[int] | None = None,
     by_ticker: bool = False,
     keep_internal: bool = False,
+    with_text: bool = True,
 ) -> DataFrame:
     """The strategy's signals: averages, ADX, signal, orders, gate, then news veto.
 
-    Buys with a Negative headline label are cancelled.  Labels come from
+    Buys with a Negative headline label are cancelled.  ``with_text=False``
+    leaves ``headline`` NULL (for backtests that need only the labels), which
+    keeps the broadcast news table fixed-width.  Labels come from
     landed classifier ``replies`` or from a caller's ``classifier`` (applied
     once to each distinct candidate headline); with neither, every label is
     Neutral and nothing is vetoed.  Raises ``ValueError`` when OHLC columns
@@ -115,7 +129,10 @@ def generate_signals(
             "headline", F.lit(None).cast("string")
         ).withColumn("label", F.lit(None).cast("string")).withColumn("reply", F.lit(None).cast("string"))
     elif classifier is None:
-        out = sentiment_veto(attach_news(gated, headline_labels(headlines, replies, by_ticker), by_ticker))
+        news = headline_labels(headlines, replies, by_ticker, with_text)
+        out = sentiment_veto(attach_news(gated, news, by_ticker))
+        if not with_text:
+            out = out.withColumn("headline", F.lit(None).cast("string")).withColumn("reply", F.lit(None).cast("string"))
     else:
         news = daily_headlines(headlines, by_ticker)
         checkpoint_root(bars.sparkSession)
@@ -162,7 +179,7 @@ def backtest_summary(
     """Signals, ledger, trades and metrics for every series in one plan."""
     signals = generate_signals(
         bars, short_window, long_window, adx_threshold, headlines, replies, keys=keys,
-        window_lengths=window_lengths, keep_internal=True,
+        window_lengths=window_lengths, keep_internal=True, with_text=False,
     )
     _, summary = run_backtest(signals, capital, keys)
     return summary
