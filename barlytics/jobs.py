@@ -24,7 +24,6 @@ from barlytics.operators.metrics import performance_summary as summarize
 from barlytics.operators.runs import duplicate_runs as find_duplicate_runs
 from barlytics.operators.runs import validate_runs as check_runs
 from barlytics.operators.sentiment import classify_from_replies, classify_with_model
-from barlytics.operators.series import drop_internal
 from barlytics.plans import batch, report_text, strategy, sweep
 from barlytics.schemas import BAR_COLUMNS, METRIC_COLUMNS
 from barlytics.session import new_work_dir

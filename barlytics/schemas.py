@@ -5,7 +5,6 @@ to infer, and lets Spark prune columns before it touches the data.
 """
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -129,5 +128,4 @@ __all__ = [
     "METRIC_COLUMNS",
     "PARAM_COLUMNS",
     "METRICS",
-    "BooleanType",
 ]

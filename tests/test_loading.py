@@ -1,7 +1,6 @@
 """The bar load against a brute-force pandas version, plus the incremental-load cases."""
 
 import datetime as dt
-import math
 
 import pandas as pd
 import pytest

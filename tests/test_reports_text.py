@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from barlytics import jobs
 from barlytics.schemas import METRIC_COLUMNS
-from helpers import close_enough
 
 
 def test_funnel_counts_agree_with_stages(spark, sf001):

@@ -4,7 +4,6 @@ import json
 import math
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 import model

@@ -1,6 +1,5 @@
 """Batch scoring with a caller-supplied model, and its use in the veto."""
 
-import datetime as dt
 import hashlib
 
 import pandas as pd
