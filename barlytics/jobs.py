@@ -52,9 +52,12 @@ def _bar_store(spark: SparkSession, data_dir: str) -> store_source.BarStore:
 
 
 def price_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every landed delivery into a copy-on-append bar store; returns the store after the load."""
+    """Load every landed delivery into a copy-on-append bar store; returns the store after the load.
+
+    Rejected rows are set aside in a quarantine table next to the store.
+    """
     store = _bar_store(spark, data_dir)
-    store_source.load_feed(store, read_table(spark, data_dir, "price_feed"))
+    store_source.load_feed(store, read_table(spark, data_dir, "price_feed"), f"{store.append_dir}-quarantine")
     return store.read()
 
 

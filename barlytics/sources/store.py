@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.schemas import BAR_COLUMNS, BARS
-from barlytics.sources.feed import latest_versions, valid_feed_bars
+from barlytics.sources.feed import latest_versions, quarantine, valid_feed_bars
 
 KEYS = ["ticker", "date"]
 
@@ -55,8 +55,14 @@ def append_prices(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return winners.join(stored.select(*KEYS), KEYS, "left_anti")
 
 
-def load_feed(store: BarStore, feed: DataFrame) -> DataFrame:
-    """Append every new key of the landed feed to the store; returns the appended rows' plan."""
+def load_feed(store: BarStore, feed: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
+    """Append every new key of the landed feed to the store; returns the appended rows' plan.
+
+    With ``quarantine_dir``, the rejected feed rows (with their reason) are
+    appended there as Parquet, so bad deliveries can be inspected later.
+    """
+    if quarantine_dir:
+        quarantine(feed).write.mode("append").parquet(quarantine_dir)
     new_rows = append_prices(valid_feed_bars(feed), store.read())
     store.append(new_rows)
     return new_rows

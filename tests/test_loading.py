@@ -133,3 +133,14 @@ def test_large_request_path_matches_broadcast_path(spark, sf001):
         tuple(r) for r in bars_in_ranges(runs, feed, request_cols=(), how="left_semi", max_broadcast=0).collect()
     )
     assert semi_small == semi_large
+
+
+def test_load_sets_rejected_rows_aside(spark, odd_dir):
+    from barlytics.sources.store import load_feed
+
+    store = BarStore(spark, new_work_dir(spark, "quarantined"), f"{odd_dir}/stock_prices.parquet")
+    folder = new_work_dir(spark, "quarantine")
+    load_feed(store, spark.read.parquet(f"{odd_dir}/price_feed.parquet"), folder)
+    kept = spark.read.parquet(folder)
+    assert kept.count() == jobs.price_feed_quarantine(spark, odd_dir).count() > 0
+    assert set(r.reason for r in kept.select("reason").distinct().collect()) <= {"bad_date", "missing_price", "missing_volume"}
