@@ -460,21 +460,29 @@ def duplicate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_duplicate_runs(read_table(spark, data_dir, "backtest_runs"))
 
 
-def _batch_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def _batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     heads, reps = _news(spark, data_dir)
-    results, _ = batch.batch_backtest_runs(
+    return batch.batch_backtest_runs(
         read_table(spark, data_dir, "backtest_runs"), _bars(spark, data_dir),
         read_table(spark, data_dir, "companies"), heads, reps,
     )
-    return results
+
+
+def _batch_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _batch(spark, data_dir)[0]
 
 
 def batch_backtest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid request backtested in one job, with its reports stored."""
-    results = _batch_results(spark, data_dir)
+    """Every valid request backtested in one job, with its reports stored.
+
+    Invalid requests are set aside, with their error, in a table next to the
+    report store.
+    """
+    results, rejected = _batch(spark, data_dir)
     store = report_source.ReportStore(
         spark, new_work_dir(spark, "report-store"), table_path(data_dir, "backtest_reports")
     )
+    rejected.write.mode("append").parquet(f"{store.append_dir}-rejected-runs")
     store.append(report_source.build_reports(results))
     return results.select("run_id", "ticker", "company_name", *METRIC_COLUMNS)
 
