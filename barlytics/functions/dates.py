@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted date text: YYYY-MM-DD, optionally a space or 'T' and HH:MM:SS,
 # optionally followed by a zone offset +HH:MM or -HH:MM (ASCII digits only).
-BAR_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:[+-]\d{2}:\d{2})?)?$"
+BAR_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:[+-]\d{2}:\d{2})?)?\z"
 
 
 def _field_at_most(text: Column, position: int, largest: str) -> Column:

@@ -58,10 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; a cluster job needs a shared folder for its tables and checkpoints"
         )
-    folder = tempfile.mkdtemp(prefix="barlytics-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barlytics-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,10 +55,18 @@ class ReportStore:
         self.spark = spark
         self.base_paths = list(base_paths)
         self.append_dir = append_dir
-        spark.createDataFrame([], BACKTEST_REPORTS).write.mode("append").parquet(append_dir)
+
+    def _appended(self) -> DataFrame:
+        """Rows appended so far; the folder appears with the first append."""
+        try:
+            return self.spark.read.schema(BACKTEST_REPORTS).parquet(self.append_dir)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], BACKTEST_REPORTS)
 
     def read(self) -> DataFrame:
-        appended = self.spark.read.schema(BACKTEST_REPORTS).parquet(self.append_dir)
+        appended = self._appended()
         if not self.base_paths:
             return appended
         return self.spark.read.schema(BACKTEST_REPORTS).parquet(*self.base_paths).unionByName(appended)
@@ -67,6 +76,7 @@ class ReportStore:
 
         All rows of one call share ``run_timestamp`` (default: the local wall
         clock now, to the second).  Returns the appended rows as stored.
+        With no reports, nothing is written.
         """
         stamp = run_timestamp or datetime.now().strftime(TIMESTAMP_FORMAT)
         max_id = self.read().agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
@@ -80,9 +90,9 @@ class ReportStore:
             "performance_metrics",
             F.lit(None).cast("string").alias("chart_image"),
         )
-        batch_dir = f"{self.append_dir}/batch={stamp.replace(' ', 'T').replace(':', '')}-{max_id + 1}"
-        rows.write.mode("overwrite").parquet(batch_dir)
-        return self.spark.read.schema(BACKTEST_REPORTS).parquet(batch_dir)
+        if not rows.isEmpty():
+            rows.write.mode("append").parquet(self.append_dir)
+        return self._appended().filter(F.col("id") > max_id)
 
 
 def list_reports(reports: DataFrame) -> DataFrame:

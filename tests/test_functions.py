@@ -73,3 +73,10 @@ def test_metric_label(spark):
     df = spark.createDataFrame([("max_drawdown_pct",), ("initial_capital",)], "m string")
     got = [r.l for r in df.select(metric_label(F.col("m")).alias("l")).collect()]
     assert got == ["Max Drawdown Pct".ljust(25), "Initial Capital".ljust(25)]
+
+
+def test_bar_date_rejects_a_trailing_line_break(spark):
+    from barlytics.functions.dates import parse_bar_date
+
+    df = spark.createDataFrame([("2022-01-03\n",), ("2022-01-03",)], "t string")
+    assert [r[0] is None for r in df.select(parse_bar_date("t")).collect()] == [True, False]

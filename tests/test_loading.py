@@ -20,7 +20,7 @@ def brute_force_load(data_dir):
 
     feed = pd.read_parquet(f"{data_dir}/price_feed.parquet")
     stored = pd.read_parquet(f"{data_dir}/stock_prices.parquet")
-    shape = re.compile(r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}([+-]\d{2}:\d{2})?)?$", re.ASCII)
+    shape = re.compile(r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}([+-]\d{2}:\d{2})?)?\Z", re.ASCII)
 
     def parse(text):
         if not isinstance(text, str) or not shape.match(text):

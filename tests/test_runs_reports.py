@@ -186,3 +186,23 @@ def test_yearly_returns_compound_to_total(spark, sf001):
         if not pd.isna(final):
             assert close_enough(growth, final / 100000.0, rel=1e-9)
         assert g.trades.sum() == summary.loc[t, "total_trades"]
+
+
+def test_report_store_appends_repeatedly_without_gaps(spark):
+    from barlytics.session import new_work_dir
+    from barlytics.sources.reports import ReportStore, list_reports
+
+    n = 20_000
+    built = spark.range(n).selectExpr(
+        "id AS run_id", "'T' AS ticker", "'Name' AS company_name",
+        "repeat('p', 300) AS strategy_params", "repeat('m', 300) AS performance_metrics",
+    )
+    store = ReportStore(spark, new_work_dir(spark, "reports"))
+    assert store.append(built.limit(0), "2024-01-01 00:00:00").count() == 0
+    first = store.append(built, "2024-01-02 00:00:00")
+    assert first.agg(F.min("id"), F.max("id"), F.countDistinct("id")).first()[:] == (1, n, n)
+    second = store.append(built, "2024-01-03 00:00:00")
+    assert second.agg(F.min("id"), F.max("id"), F.countDistinct("id")).first()[:] == (n + 1, 2 * n, n)
+    listed = list_reports(store.read())
+    assert listed.agg(F.min("rn"), F.max("rn"), F.countDistinct("rn")).first()[:] == (1, 2 * n, 2 * n)
+    assert listed.filter("rn = 1").first()["id"] == 2 * n
