@@ -15,7 +15,6 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark.sql import types as T
 
 # Contractions, words, numbers, other signs and white space, as the published rank files expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_ENTRIES = 350_000  # pre-tokens in each of the two generations that one Python worker remembers
+MEMO_ENTRIES = 300_000  # pre-tokens in each of the two generations that one Python worker remembers
 MEMO_LENGTH = 40  # longer pre-tokens are merged anew each time
 
 
@@ -35,53 +34,6 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
 
 
-class RankQueue:
-    """Positions ordered by (rank, position), for ranks below ``size``.
-
-    ``words[rank >> bits]`` marks the ranks that have a bucket and ``top`` the
-    words that have a mark.  A bucket is one position, or a heap of several.
-    """
-
-    def __init__(self, size: int):
-        self.bits = max(1, ((size - 1).bit_length() + 1) // 2)
-        self.low = (1 << self.bits) - 1
-        self.flags = [1 << i for i in range(1 << self.bits)]
-        self.words = [0] * (1 << self.bits)
-        self.top = 0
-        self.buckets: dict[int, int | list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        buckets = self.buckets
-        if rank not in buckets:
-            buckets[rank] = position
-            word = rank >> self.bits
-            if not self.words[word]:
-                self.top |= self.flags[word]
-            self.words[word] |= self.flags[rank & self.low]
-        elif isinstance(bucket := buckets[rank], int):
-            buckets[rank] = [bucket, position] if bucket < position else [position, bucket]
-        else:
-            heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int]:
-        """Remove and return the smallest (rank, position); the queue must not be empty."""
-        top = self.top
-        word = (top & -top).bit_length() - 1
-        marks = self.words[word]
-        rank = (word << self.bits) + (marks & -marks).bit_length() - 1
-        bucket = self.buckets[rank]
-        if not isinstance(bucket, int):
-            position = heappop(bucket)
-            if bucket:
-                return rank, position
-            bucket = position
-        del self.buckets[rank]
-        self.words[word] = marks = marks & (marks - 1)
-        if not marks:
-            self.top = top & (top - 1)
-        return rank, bucket
-
-
 def latin_splitter(pattern: str) -> re.Pattern:
     """The split pattern for texts whose characters all lie below U+0100.
 
@@ -103,28 +55,30 @@ def latin_splitter(pattern: str) -> re.Pattern:
 
 
 class BytePairCodec(dict):
-    """Encode texts to token ids and back; remembers the ids of short pre-tokens."""
+    """Encode texts to token ids and back; remembers the ids of short pre-tokens, packed as 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         super().__init__()
         self.ranks = ranks
-        self.earlier: dict[str, tuple[int, ...]] = {}
+        self.earlier: dict[str, bytes] = {}
         self.split = regex.compile(pattern).findall
         self.split_latin = latin_splitter(pattern).findall
         self.longest = max(map(len, ranks))
         self.size = max(ranks.values()) + 1
-        self.queue = RankQueue(self.size)
+        self.bits = max(1, ((self.size - 1).bit_length() + 1) // 2)
+        self.flags = [1 << i for i in range(1 << self.bits)]
+        self.words = [0] * (1 << self.bits)  # all clear between two merges
         self.token_bytes = [b""] * self.size
         for token, rank in ranks.items():
             self.token_bytes[rank] = token
         self.token_lengths = np.array([len(t) for t in self.token_bytes], dtype=np.int64)
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> bytes:
         ids = self.earlier.get(piece)
         if ids is None:
             data = piece.encode()
             whole = self.ranks.get(data)
-            ids = (whole,) if whole is not None else tuple(self.merge(data))
+            ids = np.array([whole] if whole is not None else self.merge(data), np.int32).tobytes()
         if len(piece) <= MEMO_LENGTH:
             if len(self) >= MEMO_ENTRIES:
                 self.earlier = dict(self)
@@ -136,20 +90,49 @@ class BytePairCodec(dict):
         """Token ids of one pre-token by successive merges.
 
         ``following[i]`` is where the token starting at i ends and ``due[i]``
-        the rank of the pair that starts there.  A queued entry whose rank no
-        longer equals ``due`` is stale and skipped.
+        the rank of the pair that starts there.  ``buckets`` holds, per rank,
+        one position or a heap of several.  ``words[rank >> bits]`` marks the
+        ranks with a bucket, and ``top`` the words with a mark, so two
+        find-first-set steps give the lowest rank.  Entries whose rank is no
+        longer due are stale and skipped.  The queue's steps stand in line
+        because they run for every byte.
         """
         size, rank_of, longest = len(data), self.ranks.get, self.longest
-        push, pop, queue = self.queue.push, self.queue.pop, self.queue
+        bits, low, flags, words = self.bits, (1 << self.bits) - 1, self.flags, self.words
         following = list(range(1, size + 1))
         preceding = list(range(-1, size - 1))
-        due = [rank_of(data[i : i + 2], -1) for i in range(size)]
-        due[-1] = -1
-        for i, rank in enumerate(due):
-            if rank >= 0:
-                push(rank, i)
-        while queue.top:
-            rank, i = pop()
+        due = [rank_of(data[i : i + 2], -1) for i in range(size - 1)]
+        due.append(-1)
+        buckets: dict[int, int | list[int]] = {}
+        new = [(rank, i) for i, rank in enumerate(due) if rank >= 0]
+        top = 0
+        while True:
+            for rank, i in new:
+                if rank not in buckets:
+                    buckets[rank] = i
+                    word = rank >> bits
+                    words[word] |= flags[rank & low]
+                    top |= flags[word]
+                elif isinstance(bucket := buckets[rank], int):
+                    buckets[rank] = [bucket, i] if bucket < i else [i, bucket]
+                else:
+                    heappush(bucket, i)
+            if not top:
+                break
+            word = (top & -top).bit_length() - 1
+            marks = words[word]
+            rank = (word << bits) + (marks & -marks).bit_length() - 1
+            i = buckets[rank]
+            if not isinstance(i, int):
+                bucket, i = i, heappop(i)
+            else:
+                bucket = None
+            if not bucket:
+                del buckets[rank]
+                words[word] = marks = marks & (marks - 1)
+                if not marks:
+                    top &= top - 1
+            new = []
             if due[i] != rank:
                 continue
             joined = following[i]
@@ -160,12 +143,12 @@ class BytePairCodec(dict):
                 stop = following[end]
                 if stop - i <= longest and (rank := rank_of(data[i:stop], -1)) >= 0:
                     due[i] = rank
-                    push(rank, i)
+                    new.append((rank, i))
             before = preceding[i]
             if before >= 0:
                 due[before] = rank = rank_of(data[before:end], -1) if end - before <= longest else -1
                 if rank >= 0:
-                    push(rank, before)
+                    new.append((rank, before))
         ids, i = [], 0
         while i < size:
             end = following[i]
@@ -180,7 +163,7 @@ class BytePairCodec(dict):
             pieces = self.split_latin(text)
         except UnicodeEncodeError:
             pieces = self.split(text)
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, pieces)), dtype=np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that ``ids`` stand for."""

@@ -18,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TRAIN_ROWS = 8_000  # labelled texts, about, that the model is fitted on
+from barlytics.llm.tables import stored
+
+TRAIN_ROWS = 6_000  # labelled texts, about, that the model is fitted on
 STEM_LENGTHS = range(4, 13)
 LEXICON_ROWS = 5_000  # candidate stems looked at, most frequent first
 MIN_TOXIC = 5  # toxic texts that must use a stem
 MIN_LIFT = 20  # times as frequent in toxic texts as in clean ones
 WINDOW = 60  # characters on either side of a term that show whether it is quoted
-MEMO_WORDS = 400_000
+MEMO_WORDS = 150_000
 THRESHOLD = 0.3
 
 WORDS = re.compile(r"\w+")
@@ -195,7 +197,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text") -> Toxi
 
     Without labels of both kinds the model has no stems and scores every text low.
     """
-    texts = _training_texts(docs, labels, text)
+    texts = stored(_training_texts(docs, labels, text), "labelled")
     stems = _learn_stems(texts)
     if not stems:
         return ToxicityModel()
