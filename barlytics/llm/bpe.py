@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 # Contractions, words, numbers, other signs and white space, as the published rank files expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_ENTRIES = 300_000  # pre-tokens in each of the two generations that one Python worker remembers
+MEMO_ENTRIES = 250_000  # pre-tokens in each of the two generations that one Python worker remembers
 MEMO_LENGTH = 40  # longer pre-tokens are merged anew each time
 
 
@@ -214,6 +214,28 @@ def decode_tokens(df: DataFrame, ranks_path: str, token_ids: str = "token_ids",
     return df.withColumn(output, decode(F.col(token_ids)))
 
 
+def round_trip_texts(df: DataFrame, ranks_path: str, text: str = "text", token_ids: str = "token_ids",
+                     decoded: str = "decoded", pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Add ``token_ids`` and the ``decoded`` bytes they stand for, in one pass over the texts.
+
+    The same as ``encode_texts`` followed by ``decode_tokens``, with one Python worker instead of two.
+    """
+    shared = df.sparkSession.sparkContext.broadcast(read_ranks(df, ranks_path))
+
+    @F.arrow_udf("struct<ids: array<int>, bytes: binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = worker_codec(shared.value, pattern)
+        for texts in batches:
+            ids = [codec.encode(t.as_py() or "") for t in texts]
+            back = pa.array([codec.decode(x.tolist()) for x in ids], pa.binary())
+            offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32)))
+            yield pa.StructArray.from_arrays([lists, back], ["ids", "bytes"])
+
+    coded = df.withColumn("_coded", both(F.col(text)))
+    return coded.withColumns({token_ids: F.col("_coded.ids"), decoded: F.col("_coded.bytes")}).drop("_coded")
+
+
 def token_digests(token_ids: Column) -> Column:
     """Lower-case hex SHA-256 of the decimal ids joined by commas."""
     return F.sha2(F.array_join(token_ids.cast("array<string>"), ","), 256)

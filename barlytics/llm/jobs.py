@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.llm.bpe import decode_tokens, encode_texts, token_digests
+from barlytics.llm.bpe import round_trip_texts, token_digests
 from barlytics.llm.cap_filters import embedding_near_duplicates
 from barlytics.llm.line_chunks import remove_repeated_passages
 from barlytics.llm.mixing import mix_sources
@@ -76,7 +76,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document's token ids and of the bytes decoded from them."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = decode_tokens(encode_texts(docs, rank_file()), rank_file())
+    decoded = round_trip_texts(docs, rank_file())
     return decoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
                           token_digests(F.col("token_ids")).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
