@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barlytics.session import new_work_dir
 from barlytics.sources.tables import table_path
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one corpus table with the columns its files declare."""
@@ -17,9 +19,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
     Later steps then start from files that outlive any executor, instead of
-    repeating the work behind ``df``.
+    repeating the work behind ``df``.  The shuffle files behind it are of no
+    further use, so Spark removes them when the write ends.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
