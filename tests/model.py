@@ -7,6 +7,8 @@ closed forms), so agreement with the Spark plans checks the window algebra.
 from __future__ import annotations
 
 import math
+
+import numpy as np
 from fractions import Fraction
 
 import pandas as pd
@@ -82,6 +84,15 @@ def signals(series: pd.DataFrame, short=40, long=100, threshold=25, news=None, l
     return rows
 
 
+def trade_statistics(returns):
+    """Percentage of trades that gained, and the mean gain over the mean loss (infinite without losses)."""
+    if not returns:
+        return 0.0, 0.0
+    returns = np.array(returns)
+    mean = {sign: returns[np.sign(returns) == sign].mean() if sign in np.sign(returns) else 0.0 for sign in (1, -1)}
+    return 100 * float(np.mean(returns > 0)), float(mean[1] / -mean[-1]) if mean[-1] else math.inf
+
+
 def backtest(closes, positions, capital=100000.0):
     """Ledger rows, closed trades and the ten metrics by explicit state."""
     cash, shares, total, rets = [], [], [], []
@@ -116,15 +127,7 @@ def backtest(closes, positions, capital=100000.0):
     mean = sum(rets) / n
     std = math.sqrt(sum((r - mean) ** 2 for r in rets) / (n - 1)) if n > 1 else None
     ann_r, ann_s = mean * 252, (std * math.sqrt(252) if std is not None else None)
-    wins = [t[4] for t in trades if t[4] > 0]
-    losses = [t[4] for t in trades if t[4] < 0]
-    if trades:
-        win_rate = len(wins) / len(trades) * 100
-        aw = sum(wins) / len(wins) if wins else 0.0
-        al = abs(sum(losses) / len(losses)) if losses else 0.0
-        pl = aw / al if al > 0 else math.inf
-    else:
-        win_rate, pl = 0.0, 0.0
+    win_rate, pl = trade_statistics([t[4] for t in trades])
     final = total[-1]
     metrics = dict(
         initial_capital=capital,
