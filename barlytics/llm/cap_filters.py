@@ -14,12 +14,13 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.components import connected_components
 from barlytics.llm.tables import stored
-from barlytics.llm.vectors import is_finite, matrix
+from barlytics.llm.vectors import is_finite
 
 FILTERS_PER_VECTOR = 32  # on average
 PART = 1_024  # vectors of one filter compared in one piece
@@ -68,34 +69,81 @@ def _roots(linked: np.ndarray) -> np.ndarray:
         roots = lower
 
 
-def _compare(threshold: float):
-    """A function that links the vectors of one piece of a filter.
+def _link(units: np.ndarray, crossing: np.ndarray | None, smaller: list[np.ndarray], copies: np.ndarray,
+          threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Linked rows of one piece of a filter, the root of each and the copies that each links with.
 
-    It returns edges to a root per linked group and, per vector, the copies it
-    links with.  Pairs that also share a filter with a smaller number are
-    counted there.
+    ``crossing`` marks the pairs to compare where a piece joins two sides.
+    Pairs that also share one of the ``smaller`` filters are counted there.
     """
+    linked = units @ units.T >= threshold
+    np.fill_diagonal(linked, False)
+    if crossing is not None:
+        linked &= crossing
+    some = np.flatnonzero(linked.any(axis=1))
+    if not len(some):
+        return None
+    linked = linked[np.ix_(some, some)]
+    lists = [smaller[row] for row in some]
+    numbers, column = np.unique(np.concatenate(lists), return_inverse=True)
+    member = np.zeros((len(some), len(numbers)), np.float32)
+    member[np.repeat(np.arange(len(some)), [len(x) for x in lists]), column] = 1
+    links = (linked & (member @ member.T == 0)) @ copies[some]
+    return some, some[_roots(linked)], links
+
 
-    def compare(piece: pa.Table) -> pa.Table:
-        ids, copies = piece["id"].to_numpy(), piece["copies"].to_numpy()
-        units = matrix(piece, "unit", np.float64)
-        side, own = piece["side"].to_numpy(), piece["filter"][0].as_py()
-        linked = units @ units.T >= threshold
-        np.fill_diagonal(linked, False)
-        if (side != side[0]).any():
-            linked &= side[:, None] != side
-        lists = piece["filters"].combine_chunks()
-        lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
-        owner = np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))
-        numbers = lists.flatten().to_numpy()
-        smaller = numbers < own
-        _, column = np.unique(numbers[smaller], return_inverse=True)
-        member = np.zeros((len(ids), column.max(initial=-1) + 1), np.float32)
-        member[owner[smaller], column] = 1
-        links = (linked & (member @ member.T == 0)) @ copies
-        roots = _roots(linked)
-        some = linked.any(axis=1)
-        return pa.table({"a": ids[some], "b": ids[roots][some], "links": links[some].astype(np.int64)})
+def _compare(threshold: float):
+    """A function that links the vectors of every piece in a sorted partition.
+
+    Most pieces hold a few vectors only, so an Arrow batch with many of them is
+    turned into arrays at once; the last piece waits for the next batch.
+    """
+    keys = ["label", "length", "filter", "low", "high"]
+
+    def pieces(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        ids, copies, side = (table[name].to_numpy() for name in ("id", "copies", "side"))
+        own, low, high, length = (table[name].to_numpy() for name in ("filter", "low", "high", "length"))
+        values = table["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        places = np.concatenate([[0], np.cumsum(length)])
+        lists = table["filters"].combine_chunks()
+        ends, numbers = np.cumsum(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+        found = []
+        for start, end in zip(starts[:-1], starts[1:], strict=True):
+            if end - start < 2:
+                continue
+            units = values[places[start]:places[end]].reshape(end - start, -1).astype(np.float64)
+            units /= np.sqrt((units * units).sum(axis=1, keepdims=True))
+            crossing = side[start:end, None] != side[start:end] if low[start] != high[start] else None
+            rows = [numbers[ends[i - 1] if i else 0:ends[i]] for i in range(start, end)]
+            linked = _link(units, crossing, [x[:np.searchsorted(x, own[start])] for x in rows], copies[start:end], threshold)
+            if linked:
+                some, roots, links = linked
+                found.append((ids[start + some], ids[start + roots], links))
+        columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
+        return pa.record_batch([pa.array(x, pa.int64()) for x in columns], ["a", "b", "links"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.Table] = []
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            if not len(table):
+                continue
+            joined = pa.concat_tables([waiting[-1].slice(len(waiting[-1]) - 1), table]) if waiting else table
+            changed = np.zeros(len(joined) - 1, bool)
+            for key in keys:
+                changed |= pc.not_equal(joined[key][1:], joined[key][:-1]).to_numpy()
+            starts = np.flatnonzero(changed) + 1
+            if not len(starts):
+                waiting.append(table)
+                continue
+            before = sum(map(len, waiting))
+            starts += max(0, before - 1)
+            table = pa.concat_tables([*waiting, table])
+            yield pieces(table.slice(0, starts[-1]), np.concatenate([[0], starts]))
+            waiting = [table.slice(starts[-1])]
+        if waiting:
+            table = pa.concat_tables(waiting)
+            yield pieces(table, np.array([0, len(table)]))
 
     return compare
 
@@ -103,24 +151,24 @@ def _compare(threshold: float):
 def linked_vectors(classes: DataFrame, threshold: float) -> DataFrame:
     """Edges ``a``, ``b`` that span the groups linked in some filter, with ``links`` to add up per ``a``.
 
-    ``classes`` holds ``id``, ``label``, ``length``, ``unit`` and ``copies``.  A
+    ``classes`` holds ``id``, ``label``, ``length``, ``v`` and ``copies``.  A
     filter with many vectors is compared piece by piece.
     """
     words = int(np.clip(np.sqrt(max(1, classes.count())), 16, 4096))
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("array<int>")
     def filters(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codes: dict[int, ProductCode] = {}
-        for units in batches:
+        for vectors in batches:
             found = []
-            for unit in units:
-                values = unit.values.to_numpy(zero_copy_only=False).astype(np.float64)
+            for vector in vectors:
+                values = vector.values.to_numpy(zero_copy_only=False).astype(np.float64)
                 if len(values) not in codes:
                     codes[len(values)] = ProductCode(len(values), words)
-                found.append(next(codes[len(values)].decode(values[None])))
-            yield pa.array(found, pa.list_(pa.int64()))
+                found.append(next(codes[len(values)].decode(values[None] / np.linalg.norm(values))))
+            yield pa.array(found, pa.list_(pa.int32()))
 
-    decoded = stored(classes.withColumn("filters", filters("unit")), "filters")
+    decoded = stored(classes.withColumn("filters", filters("v")), "filters")
     keys = ["label", "length", "filter"]
     rows = decoded.select("id", "label", "length", F.explode("filters").alias("filter"))
     shared = rows.groupBy(*keys).count().filter("count > 1")
@@ -128,10 +176,11 @@ def linked_vectors(classes: DataFrame, threshold: float) -> DataFrame:
     sized = rows.join(shared, keys).join(decoded.drop("label", "length"), "id")
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     spread = sized.withColumn("side", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    pieces = spread.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
+    pieces = spread.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")}).drop("other", "parts")
     parts = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes, but much work in each
-    pieces = pieces.repartition(parts, *keys, "low", "high")
-    return pieces.groupBy(*keys, "low", "high").applyInArrow(_compare(threshold), "a bigint, b bigint, links bigint")
+    keys += ["low", "high"]
+    pieces = pieces.repartition(parts, *keys).sortWithinPartitions(*keys)
+    return pieces.mapInArrow(_compare(threshold), "a bigint, b bigint, links bigint")
 
 
 def embedding_near_duplicates(vectors: DataFrame, threshold: float = 0.98, vector: str = "embedding",
@@ -150,8 +199,7 @@ def embedding_near_duplicates(vectors: DataFrame, threshold: float = 0.98, vecto
     rows = rows.withColumn("key", F.when(F.col("norm") > 0, F.struct(F.xxhash64("label", "v"), F.xxhash64("v", F.lit(1)))))
     grouped = rows.filter("key IS NOT NULL").groupBy("key", "label", "v", "norm").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    classes = stored(grouped.select("key", "id", "label", F.size("v").alias("length"), "copies",
-                                    F.transform("v", lambda x: x.cast("double") / F.col("norm")).alias("unit")), "vectors")
+    classes = stored(grouped.select("key", "id", "label", F.size("v").alias("length"), "copies", "v"), "vectors")
     edges = stored(linked_vectors(classes.drop("key"), threshold), "links")
     degrees = edges.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     components = connected_components(edges).withColumnRenamed("node", "id")
