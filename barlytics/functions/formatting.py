@@ -28,8 +28,8 @@ def two_decimals(value: Column) -> Column:
 
     Rounds the exact binary value half to even (as Python's ``format`` does),
     keeps the sign of negative values that round to zero, prints infinities
-    as 'inf' / '-inf' and NaN or NULL as 'nan'.  Magnitudes of 2**70 and
-    above fall back to Java's formatting.
+    as 'inf' / '-inf' and NaN or NULL as 'nan'.  Magnitudes of 2**125 and
+    above, beyond any decimal, show their shortest digits padded with zeros.
     """
     v = value.cast("double")
     magnitude = F.abs(v)
@@ -42,12 +42,14 @@ def two_decimals(value: Column) -> Column:
     units = F.pmod(cents, F.lit(100).cast("decimal(3,0)")).cast("int")
     whole = ((cents - F.pmod(cents, F.lit(100).cast("decimal(3,0)"))) / F.lit(100)).cast("decimal(38,0)")
     text = F.concat(F.format_number(whole, 0), F.lit("."), F.lpad(units.cast("string"), 2, "0"))
+    large = F.concat(F.format_number(exact_units(magnitude, 0), 0), F.lit(".00"))
+    text = F.when(magnitude >= F.lit(float(2**70)), large).otherwise(text)
     signed = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), text)
     return (
         F.when(v.isNull() | F.isnan(v), F.lit("nan"))
         .when(v == F.lit(float("inf")), F.lit("inf"))
         .when(v == F.lit(float("-inf")), F.lit("-inf"))
-        .when(magnitude >= F.lit(float(2**70)), F.format_number(v, 2))
+        .when(magnitude >= F.lit(float(2**125)), F.format_number(v, 2))
         .otherwise(signed)
     )
 

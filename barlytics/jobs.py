@@ -487,6 +487,11 @@ def batch_backtest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("run_id", "ticker", "company_name", *METRIC_COLUMNS)
 
 
+def run_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices, averages, account value, orders and closed trades behind every valid request's chart."""
+    return batch.run_charts(read_table(spark, data_dir, "backtest_runs"), _bars(spark, data_dir), *_news(spark, data_dir))
+
+
 def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finished request's parameters and metrics as two JSON documents."""
     return report_source.build_reports(_batch_results(spark, data_dir))

@@ -30,7 +30,7 @@ PREFIX = "_prefix"
 
 
 def with_exact_prefix(df: DataFrame, column: str = "close", keys: Sequence[str] = SERIES_KEYS, order: str = "date") -> DataFrame:
-    """Add ``_rn`` and the exact running sum of ``column`` (in 2**-60 units)."""
+    """Add ``_rn`` and the exact running sum of ``column`` (in 2**-66 units)."""
     if PREFIX in df.columns:
         return with_row_number(df, keys, order)
     prefix = F.sum(exact_units(F.col(column))).over(running_window(keys, order)).alias(PREFIX)
@@ -222,12 +222,14 @@ def adx(
     Directional movement is smoothed from row ``length + 1``; ``dx`` is
     ``100 * |sp - sm| / (sp + sm)`` (0 when both are 0), and the index is the
     same smoothing of ``dx``, defined from row ``2 * length``.  Values lie in
-    0-100.
+    0-100.  Without movement both smoothed values shrink alike and ``dx``
+    stays; it is carried on where they have shrunk to 0.
     """
     df = directional_movement(df, keys, order)
     df = wilder_smooth_many(df, {"plus_dm": "_sp", "minus_dm": "_sm"}, length, 2, keys, order)
     total = F.col("_sp") + F.col("_sm")
-    dx = F.when(total == 0, F.lit(0.0)).otherwise(F.lit(100.0) * F.abs(F.col("_sp") - F.col("_sm")) / total)
-    df = df.withColumn("_dx", F.when(F.col("_sp").isNotNull(), dx))
+    moving = F.when(total > 0, F.lit(100.0) * F.abs(F.col("_sp") - F.col("_sm")) / total)
+    dx = F.coalesce(F.last(moving, ignorenulls=True).over(running_window(keys, order)), F.lit(0.0))
+    df = df.withColumn("_dx", dx).withColumn("_dx", F.when(F.col("_sp").isNotNull(), F.col("_dx")))
     df = wilder_smooth_many(df, {"_dx": output}, length, length + 1, keys, order)
     return df.drop("tr", "plus_dm", "minus_dm", "_sp", "_sm", "_dx")

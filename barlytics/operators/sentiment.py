@@ -59,7 +59,8 @@ def classify_with_model(texts: DataFrame, classifier: Classifier | None = None,
 
     ``classifier`` maps a pandas Series of texts to a Series of raw answers;
     it runs in Python workers on Arrow batches (``mapInPandas``), once per
-    distinct text.  A batch that raises, or a NULL answer, gives Neutral.
+    distinct text.  Where a batch raises, its texts are tried one by one; a
+    text that still raises, or a NULL answer, gives Neutral.
     With no classifier every label is Neutral and no Python worker starts.
     The labels are checkpointed so a retried task cannot change them.
     """
@@ -67,13 +68,18 @@ def classify_with_model(texts: DataFrame, classifier: Classifier | None = None,
     if classifier is None:
         return distinct.select("text", F.lit(NEUTRAL).alias("label"))
 
+    def answers(texts: pd.Series) -> pd.Series:
+        try:
+            return pd.Series(classifier(texts), index=texts.index, dtype="object")
+        except Exception:
+            if len(texts) == 1:
+                return pd.Series([None], index=texts.index, dtype="object")
+            return pd.concat([answers(texts.iloc[i : i + 1]) for i in range(len(texts))])
+
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            try:
-                answers = pd.Series(classifier(batch["text"]), index=batch.index, dtype="object")
-            except Exception:
-                answers = pd.Series([None] * len(batch), index=batch.index, dtype="object")
-            yield pd.DataFrame({"text": batch["text"], "answer": answers})
+            if len(batch):
+                yield pd.DataFrame({"text": batch["text"], "answer": answers(batch["text"])})
 
     raw = distinct.mapInPandas(score, "text string, answer string")
     labels = raw.select("text", normalize_sentiment(F.col("answer")).alias("label"))

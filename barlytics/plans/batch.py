@@ -30,13 +30,10 @@ def window_lengths_in_use(runs: DataFrame) -> list[int]:
     return sorted(int(r["w"]) for r in rows)
 
 
-def run_backtests(
-    runs: DataFrame,
-    bars: DataFrame,
-    headlines: DataFrame | None = None,
-    replies: DataFrame | None = None,
-) -> DataFrame:
-    """The ten metrics for each request with at least one bar (requests must be valid)."""
+def _run_ledgers(
+    runs: DataFrame, bars: DataFrame, headlines: DataFrame | None, replies: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """Ledger rows and the ten metrics for each request with at least one bar."""
     lengths = window_lengths_in_use(runs)
     if not lengths:
         lengths = [1]
@@ -53,8 +50,37 @@ def run_backtests(
         keep_internal=True,
         with_text=False,
     )
-    _, summary = run_backtest(signals, "initial_capital", RUN_KEYS)
-    return summary
+    return run_backtest(signals, "initial_capital", RUN_KEYS)
+
+
+def run_backtests(
+    runs: DataFrame,
+    bars: DataFrame,
+    headlines: DataFrame | None = None,
+    replies: DataFrame | None = None,
+) -> DataFrame:
+    """The ten metrics for each request with at least one bar (requests must be valid)."""
+    return _run_ledgers(runs, bars, headlines, replies)[1]
+
+
+def run_charts(
+    runs: DataFrame,
+    bars: DataFrame,
+    headlines: DataFrame | None = None,
+    replies: DataFrame | None = None,
+) -> DataFrame:
+    """What a chart of each valid request shows, per bar of its range.
+
+    Close, both averages and account value, ``side`` ('buy' or 'sell') where
+    an order is placed, and ``trade_return`` on the bar that closes a trade.
+    Invalid requests have no rows.
+    """
+    valid = validate_runs(runs).where(F.col("valid")).drop("valid", "error")
+    ledger, _ = _run_ledgers(valid, bars, headlines, replies)
+    side = F.when(F.col("positions") == 1, F.lit("buy")).when(F.col("positions") == -1, F.lit("sell"))
+    return ledger.select(
+        "run_id", "ticker", "date", "close", "short_mavg", "long_mavg", "total_value", side.alias("side"), "trade_return"
+    )
 
 
 def batch_backtest_runs(

@@ -63,7 +63,7 @@ def test_normalize_sentiment(spark):
 
 def test_two_decimals_matches_python(spark):
     values = [1.015, 0.125, 2.675, -0.001, -1234.5678, 1e6, 3.0, 0.005, 1.005, 12345678.125, -0.0, 1e15 + 0.3,
-              2.0**40 + 0.375, 0.0049999999999999, 123.455, -99999.995, 1e-300, 5e20]
+              2.0**40 + 0.375, 0.0049999999999999, 123.455, -99999.995, 1e-300, 5e20, 1.7e22, -3.3e35]
     df = spark.createDataFrame([(v,) for v in values] + [(float("inf"),), (float("nan"),), (None,)], "v double")
     got = [r.t for r in df.select(two_decimals(F.col("v")).alias("t")).collect()]
     assert got == [f"{v:,.2f}" for v in values] + ["inf", "nan", "nan"]

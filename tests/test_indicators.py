@@ -77,3 +77,19 @@ def test_signals_match_row_model(spark, request, folder):
             assert close_enough(w["short_mavg"], m.short_mavg, rel=1e-12)
             assert close_enough(w["adx"], None if m.adx != m.adx else m.adx, rel=1e-9, abs_=1e-8)
     assert mismatches == 0
+
+
+def test_adx_keeps_its_value_over_long_flat_stretches(spark):
+    rising = [(10 + i, 11 + i, 9 + i, 10 + i) for i in range(100)]
+    rows = rising + [rising[-1]] * 4200
+    got = adx(spark.createDataFrame(series_frame(rows), BAR_SCHEMA)).orderBy("date").collect()
+    assert all(abs(r.adx - 100.0) < 1e-9 for r in got[27:])
+
+
+def test_crossovers_are_exact_on_very_large_and_small_closes(spark):
+    for unit in (5e10, 0.001, 0.0001):
+        closes = [unit * x for x in (1, 2, 3, 2, 2, 2, 1, 3, 3, 3, 3, 1)]
+        rows = generate_signals(spark.createDataFrame(series_frame(closes), BAR_SCHEMA), 2, 4).orderBy("date").collect()
+        for i, r in enumerate(rows):
+            short, long = model.moving_means(closes, 2)[i], model.moving_means(closes, 4)[i]
+            assert close_enough(float(short), r.short_mavg, rel=1e-15, abs_=0) and r.signal == int(i >= 2 and short > long)

@@ -85,6 +85,19 @@ def test_sweep_rows_equal_single_runs(spark, sf001):
         assert (b.short_window, b.long_window) == (top.short_window, top.long_window)
 
 
+def test_run_charts_end_where_the_metrics_do(spark, sf001):
+    charts = jobs.run_chart_data(spark, sf001).toPandas()
+    metrics = jobs.batch_backtest_runs(spark, sf001).toPandas().set_index("run_id")
+    assert not charts.duplicated(["run_id", "date"]).any() and set(charts.run_id) == set(metrics.index)
+    for run, bars in charts.sort_values("date").groupby("run_id"):
+        want = metrics.loc[run]
+        assert set(bars.ticker) == {want.ticker} and pd.isna(bars.total_value.iloc[0])
+        assert bars.trade_return.notna().sum() == want.total_trades
+        assert set(bars[bars.trade_return.notna()].side) <= {"sell"}
+        if len(bars) > 1:
+            assert close_enough(bars.total_value.iloc[-1], want.final_portfolio_value)
+
+
 def test_reports_round_trip(spark, sf001):
     built = jobs.build_reports(spark, sf001).collect()
     results = jobs.batch_backtest_runs(spark, sf001).toPandas().set_index("run_id")

@@ -29,6 +29,15 @@ def test_model_labels_distinct_texts(spark):
                 "Negative": "Negative"}[STUB_ANSWERS[hashlib.md5(t.encode()).digest()[0] % 5]] for t in "abc"}
     assert got == want
     assert {r.label for r in classify_with_model(df, failing_model).collect()} == {"Neutral"}
+
+    def fussy_model(texts: pd.Series) -> pd.Series:
+        if "b" in set(texts):
+            raise ValueError("cannot answer this text")
+        return texts.map(lambda t: "Positive")
+
+    one_task = df.coalesce(1)
+    assert {r.text: r.label for r in classify_with_model(one_task, fussy_model).collect()} == {
+        "a": "Positive", "b": "Neutral", "c": "Positive"}
     assert {r.label for r in classify_with_model(df, None).collect()} == {"Neutral"}
 
 
