@@ -29,9 +29,13 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "em", "font", "i", "img", "kbd", "mark", "q", "s", "small", "span",
           "strong", "sub", "sup", "time", "u", "wbr", "var", "samp", "del", "ins", "big", "tt", "label"}
 HIDDEN = {"head", "title", "nav", "header", "footer", "aside", "form", "button", "select", "iframe", "svg", "object", "dialog"}
-BOILERPLATE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumb\w*|header|masthead|footer|"
+BOILERPLATE = re.compile(r"(?:^|\s)(?:(?:site|page|main|top|bottom|left|right|global|primary|secondary|sub|mobile|post|entry|article|social|cookie|footer|header)[_-]+)*"
+                         r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumb\w*|header|masthead|footer|"
                          r"sidebar|aside|widget\w*|related|share|social|cookie\w*|consent|notice\w*|popup|modal|newsletter|subscribe|"
-                         r"comments?|comment-list|respond|disqus\w*|login|search)(?:$|[\s_-])", re.I)
+                         r"comments?|respond|disqus\w*|login|search)"
+                         r"(?:[_-]+(?:\d+|ads?|area|banner|bar|block|body|box|buttons?|consent|container|footer|form|header|icons?|inner|items?|left|links?|list|menu|"
+                         r"navigation|notice|overlay|panel|popup|posts?|right|section|slot|thread|top|unit|widget|wrap|wrapper))*(?=$|\s)", re.I)
+NEVER_BY_NAME = {"html", "body", "main", "article"}
 CLOSES_PARAGRAPH = {"p", "div", "ul", "ol", "table", "section", "article", "blockquote", "pre", "h1", "h2", "h3", "h4", "h5", "h6"}
 LONGEST_GROUP = 4  # blocks in one repeated group
 _SALTS = 16
@@ -47,6 +51,17 @@ class Part:
     chars: int = 0
 
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """An open element: whether its tag or its names mark it as no main text, and the characters of text in it."""
+
+    name: str
+    hidden: bool
+    named: bool
+    chars: int = 0
+    article: bool = False
+
+
 def page_blocks(page: str) -> Iterator[tuple[str, str]]:
     """The path and text of every block that holds text, in page order.
 
@@ -54,9 +69,19 @@ def page_blocks(page: str) -> Iterator[tuple[str, str]]:
     those that are never main text.  An end tag closes its nearest open match
     and is ignored without one, so unclosed and stray tags do no harm.  Inline
     tags leave a block whole, and a line break in it is white space.
+
+    Unless an article stands outside, a class, id or role hides no element that
+    holds one or most of the page's text.
     """
-    open_tags: list[str] = []
+    opened: list[Element] = []
+    blocks: list[tuple[list[Element], str]] = []
     parts: list[str] = []
+
+    def close_block() -> None:
+        if text := " ".join(unescape("".join(parts)).split()):
+            blocks.append((opened[:], text))
+        parts.clear()
+
     for found in TOKEN.finditer(page):
         token = found[0]
         if token[0] != "<" or token == "<":
@@ -66,25 +91,43 @@ def page_blocks(page: str) -> Iterator[tuple[str, str]]:
         if not tag or found[1]:
             continue
         name = tag[2].lower()
-        hidden = name in HIDDEN or (not tag[1] and any(BOILERPLATE.search(a or b or c) for a, b, c in NAMES.findall(token)))
+        hidden = name in HIDDEN
+        named = not (hidden or tag[1] or name in NEVER_BY_NAME) and any(BOILERPLATE.search(a or b or c) for a, b, c in NAMES.findall(token))
         if name == "br":
             parts.append(" ")
-        if name in VOID or (name in INLINE and not hidden and f"{name}!" not in open_tags):
+        if name in VOID or (name in INLINE and not named and not (tag[1] and any(e.name == name for e in opened))):
             continue
-        if text := " ".join(unescape("".join(parts)).split()):
-            yield "/".join(open_tags), text
-        parts = []
+        close_block()
         if tag[1]:
-            for place in range(len(open_tags) - 1, -1, -1):
-                if open_tags[place].rstrip("!") == name:
-                    del open_tags[place:]
+            for place in range(len(opened) - 1, -1, -1):
+                if opened[place].name == name:
+                    del opened[place:]
                     break
         elif not token.endswith("/>"):
-            if name in CLOSES_PARAGRAPH and "p" in open_tags:
-                del open_tags[open_tags.index("p"):]
-            open_tags.append(f"{name}!" if hidden else name)
-    if text := " ".join(unescape("".join(parts)).split()):
-        yield "/".join(open_tags), text
+            if name in CLOSES_PARAGRAPH:
+                for place, element in enumerate(opened):
+                    if element.name == "p":
+                        del opened[place:]
+                        break
+            opened.append(Element(name, hidden, named))
+    close_block()
+
+    readable = [(path, len(text)) for path, text in blocks if not any(e.hidden for e in path)]
+    if any(e.named for path, _ in readable for e in path):
+        outside = False
+        for path, chars in readable:
+            inner = False
+            for element in reversed(path):
+                inner |= element.name in ("article", "main")
+                element.chars += chars
+                element.article |= inner
+            outside |= inner and not any(e.named for e in path)
+        total = sum(chars for _, chars in readable)
+        for path, _ in readable:
+            for element in path:
+                element.named &= outside or not (element.article or 2 * element.chars > total)
+    for path, text in blocks:
+        yield "/".join(f"{e.name}!" if e.hidden or e.named else e.name for e in path), text
 
 
 def fold(blocks: list[tuple[str, int]]) -> list[Part]:

@@ -72,6 +72,19 @@ def test_page_blocks_of_malformed_markup():
     assert [text for path, text in page_blocks(page) if "!" not in path] == ["T & t", "One two", "three four"]
 
 
+def test_layout_words_in_names_hide_no_article():
+    def shown(page):
+        return [text for path, text in page_blocks(page) if "!" not in path]
+
+    text = "The whole story. " * 9
+    for opening in ("<body class='right-sidebar'><article>", "<body><div class='content no-sidebar'>", "<article class='has-banner'>",
+                    "<article class='banner'>", "<div class='sidebar'><main>", "<div id=search>"):
+        assert shown(f"{opening}<p>{text}</p>") == [text.strip()]
+    page = f"<div class='site-footer'>a</div><div class='x comment-list'><article>b</article></div><p class=ad>c<article><p>{text}</article>"
+    assert shown(page) == [text.strip()]
+    assert shown(f"<div class='with-sidebar'>Short</div><p>{text}") == ["Short", text.strip()]
+
+
 def test_wrappers_find_repeated_and_optional_parts():
     one = fold([("h1", 5), ("p", 9), ("p", 9), ("p", 9)])
     assert one == [Part(("h1",), False, False, 5), Part(("p",), True, False, 27)]
