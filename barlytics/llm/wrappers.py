@@ -160,15 +160,15 @@ def align(wrapper: list[Part], other: list[Part]) -> list[Part]:
     return merged
 
 
-def article_paths(wrapper: list[Part]) -> list[str]:
-    """The block paths of the host's main text.
+def main_blocks(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The blocks of one page's main text.
 
     They lie in its article element, else in its main element; without either,
     all blocks outside boilerplate count.
     """
-    shown = sorted({slot for part in wrapper for slot in part.slots if "!" not in slot})
+    shown = [block for block in blocks if "!" not in block[0]]
     for region in ("article", "main"):
-        if inside := [slot for slot in shown if region in slot.split("/")]:
+        if inside := [block for block in shown if region in block[0].split("/")]:
             return inside
     return shown
 
@@ -220,24 +220,9 @@ def extract_articles(pages: DataFrame, html: str = "html", url: str = "url", out
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[^:/?#]*:?//([^/?#]*)", 1))
     keyed = pages.withColumns({"host": host, "_html": F.coalesce(F.col(html), F.lit(""))})
-    wrappers = stored(infer_wrappers(keyed.select("host", F.col("_html").alias("html"))), "wrappers")
-
-    @F.arrow_udf("array<string>")
-    def chosen(wrappers: pa.Array) -> pa.Array:
-        return pa.array([article_paths([Part(**p | {"slots": tuple(p["slots"])}) for p in w.as_py()]) for w in wrappers], pa.list_(pa.string()))
 
     @F.arrow_udf("string")
-    def main_text(page: pa.Array, paths: pa.Array) -> pa.Array:
-        regions: dict[tuple, frozenset] = {}
-        texts = []
-        for value, allowed in zip(page, paths, strict=True):
-            key = tuple(allowed.as_py() or ())
-            region = regions.setdefault(key, frozenset(key))
-            texts.append("\n".join(text for path, text in page_blocks(value.as_py()) if path in region))
-        return pa.array(texts, pa.string())
-
-    # A host may hold a third of all pages, so its pages meet the wrapper in several places.
-    rules = wrappers.select("host", chosen("parts").alias("_paths"), F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("_salt"))
-    salted = keyed.withColumn("_salt", F.pmod(F.xxhash64("_html"), F.lit(_SALTS)).cast("int"))
-    joined = salted.join(rules.withColumnRenamed("host", "_host"), (F.col("host") == F.col("_host")) & (salted["_salt"] == rules["_salt"]))
-    return joined.withColumn(output, main_text("_html", "_paths")).select(*[c for c in pages.columns if c != output], output)
+    def main_text(page: pa.Array) -> pa.Array:
+        return pa.array(["\n".join(text for _, text in main_blocks(list(page_blocks(value.as_py())))) for value in page], pa.string())
+
+    return keyed.withColumn(output, main_text("_html")).select(*[c for c in pages.columns if c != output], output)
