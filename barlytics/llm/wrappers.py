@@ -3,8 +3,9 @@
 A wrapper is a union-free regular expression over a page's tags and texts.  It
 starts as one page's token stream and is aligned with the host's other pages
 in turn: texts become slots, runs that repeat become repeated groups, and parts
-that some pages lack become optional.  The wrapper's slots then tell which
-region of a host's pages holds the article.
+that some pages lack become optional.  Texts that every page has in the same
+part belong to the template.  They tell menus and notices from the main text on
+pages that do not mark their article.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from functools import reduce
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +45,13 @@ _SALTS = 16
 
 @dataclass
 class Part:
-    """A group of text slots in a wrapper: the paths of their blocks, and how pages fill them."""
+    """A group of text slots in a wrapper: the paths of their blocks, how pages fill them, and the digests of texts that all pages have there."""
 
     slots: tuple[str, ...]
     repeated: bool = False
     optional: bool = False
     chars: int = 0
+    fixed: tuple[int, ...] = ()
 
 
 @dataclass(eq=False, slots=True)
@@ -130,7 +133,16 @@ def page_blocks(page: str) -> Iterator[tuple[str, str]]:
         yield "/".join(f"{e.name}!" if e.hidden or e.named else e.name for e in path), text
 
 
-def fold(blocks: list[tuple[str, int]]) -> list[Part]:
+def block_digest(path: str, text: str) -> int:
+    return xxhash.xxh64_intdigest(f"{path}\n{text}") >> 1
+
+
+def common(one: Part, other: Part) -> tuple[int, ...]:
+    """The digests of texts that the pages of both parts have."""
+    return one.fixed if one.fixed == other.fixed else tuple(sorted(set(one.fixed) & set(other.fixed)))
+
+
+def fold(blocks: list[tuple[str, int]], digests: list[int] | None = None) -> list[Part]:
     """A page's own wrapper: one part per block, with runs of equal blocks or groups of blocks as repeated parts."""
     paths, parts, at = [path for path, _ in blocks], [], 0
     while at < len(paths):
@@ -142,7 +154,8 @@ def fold(blocks: list[tuple[str, int]]) -> list[Part]:
             if stop > at + size:
                 width, end = size, stop
                 break
-        parts.append(Part(tuple(paths[at : at + width]), end > at + width, False, sum(n for _, n in blocks[at:end])))
+        parts.append(Part(tuple(paths[at : at + width]), end > at + width, False, sum(n for _, n in blocks[at:end]),
+                          tuple(sorted(set(digests[at:end]))) if digests else ()))
         at = end
     return parts
 
@@ -153,24 +166,27 @@ def align(wrapper: list[Part], other: list[Part]) -> list[Part]:
     matcher = SequenceMatcher(None, [p.slots for p in wrapper], [p.slots for p in other], autojunk=False)
     for kind, a, b, c, d in matcher.get_opcodes():
         if kind == "equal":
-            merged += [Part(x.slots, x.repeated or y.repeated, x.optional or y.optional, x.chars + y.chars)
+            merged += [Part(x.slots, x.repeated or y.repeated, x.optional or y.optional, x.chars + y.chars, common(x, y))
                        for x, y in zip(wrapper[a:b], other[c:d], strict=True)]
         else:
             merged += [Part(p.slots, p.repeated, True, p.chars) for p in wrapper[a:b] + other[c:d]]
     return merged
 
 
-def main_blocks(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
+def main_blocks(blocks: list[tuple[str, str]], template: frozenset[int] = frozenset()) -> list[tuple[str, str]]:
     """The blocks of one page's main text.
 
-    They lie in its article element, else in its main element; without either,
-    all blocks outside boilerplate count.
+    They lie in its article element, else in its main element.  Without either,
+    all blocks outside boilerplate count, less those of the host's template.
+    Where the template would take half of the text or more, the host's pages
+    are too much alike to tell it from the main text, and all of it stays.
     """
     shown = [block for block in blocks if "!" not in block[0]]
     for region in ("article", "main"):
         if inside := [block for block in shown if region in block[0].split("/")]:
             return inside
-    return shown
+    own = [block for block in shown if block_digest(*block) not in template]
+    return own if 2 * sum(len(text) for _, text in own) > sum(len(text) for _, text in shown) else shown
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -184,12 +200,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         found: dict[str, dict[tuple, list[Part]]] = {}
         for batch in batches:
             for host, page in zip(batch["host"], batch["html"], strict=True):
-                parts = fold([(path, len(text)) for path, text in page_blocks(page.as_py())])
+                blocks = list(page_blocks(page.as_py()))
+                parts = fold([(path, len(text)) for path, text in blocks], [block_digest(*block) for block in blocks])
                 shape = tuple((p.slots, p.repeated) for p in parts)
                 known = found.setdefault(host.as_py(), {}).setdefault(shape, parts)
                 if known is not parts:
                     for part, more in zip(known, parts, strict=True):
                         part.chars += more.chars
+                        part.fixed = common(part, more)
             if len(found) > 10_000:
                 yield packed(found)
                 found = {}
@@ -200,13 +218,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_pylist(rows, schema)
 
     def merge(group: pa.Table) -> pa.Table:
-        wrappers = sorted(([Part(**p | {"slots": tuple(p["slots"])}) for p in w] for w in group["parts"].to_pylist()), key=repr)
+        wrappers = sorted(([Part(**p | {"slots": tuple(p["slots"]), "fixed": tuple(p["fixed"])}) for p in w] for w in group["parts"].to_pylist()), key=repr)
         row = {"host": group["host"][0].as_py(), "parts": [vars(p) for p in reduce(align, wrappers)]}
         return pa.Table.from_pylist([row], schema)
 
-    part = pa.struct([("slots", pa.list_(pa.string())), ("repeated", pa.bool_()), ("optional", pa.bool_()), ("chars", pa.int64())])
+    part = pa.struct([("slots", pa.list_(pa.string())), ("repeated", pa.bool_()), ("optional", pa.bool_()), ("chars", pa.int64()),
+                      ("fixed", pa.list_(pa.int64()))])
     schema = pa.schema([("host", pa.string()), ("parts", pa.list_(part))])
-    kind = "host string, parts array<struct<slots: array<string>, repeated: boolean, optional: boolean, chars: bigint>>"
+    kind = "host string, parts array<struct<slots: array<string>, repeated: boolean, optional: boolean, chars: bigint, fixed: array<bigint>>>"
     return pages.select("host", "html").mapInArrow(partial, kind).groupBy("host").applyInArrow(merge, kind)
 
 
@@ -220,9 +239,16 @@ def extract_articles(pages: DataFrame, html: str = "html", url: str = "url", out
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[^:/?#]*:?//([^/?#]*)", 1))
     keyed = pages.withColumns({"host": host, "_html": F.coalesce(F.col(html), F.lit(""))})
+    wrappers = stored(infer_wrappers(keyed.select("host", F.col("_html").alias("html"))), "wrappers")
 
     @F.arrow_udf("string")
-    def main_text(page: pa.Array) -> pa.Array:
-        return pa.array(["\n".join(text for _, text in main_blocks(list(page_blocks(value.as_py())))) for value in page], pa.string())
-
-    return keyed.withColumn(output, main_text("_html")).select(*[c for c in pages.columns if c != output], output)
+    def main_text(page: pa.Array, template: pa.Array) -> pa.Array:
+        return pa.array(["\n".join(text for _, text in main_blocks(list(page_blocks(value.as_py())), frozenset(fixed.as_py())))
+                         for value, fixed in zip(page, template, strict=True)], pa.string())
+
+    # A host may hold a third of all pages, so its pages meet the wrapper in several places.
+    template = F.flatten(F.transform(F.filter("parts", lambda part: ~part["optional"]), lambda part: part["fixed"]))
+    rules = wrappers.select("host", template.alias("_template"), F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("_salt"))
+    salted = keyed.withColumn("_salt", F.pmod(F.xxhash64("_html"), F.lit(_SALTS)).cast("int"))
+    joined = salted.join(rules.withColumnRenamed("host", "_host"), (F.col("host") == F.col("_host")) & (salted["_salt"] == rules["_salt"]))
+    return joined.withColumn(output, main_text("_html", "_template")).select(*[c for c in pages.columns if c != output], output)
