@@ -9,6 +9,7 @@ bytes.  Both tokenizers cut between words, so that recurring words are aligned o
 from __future__ import annotations
 
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,29 +20,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
-from barlytics.llm.bpe import read_ranks
+from barlytics.llm.bpe import SPLIT_PATTERN, parse_ranks, read_ranks
 from barlytics.llm.memo import Memo
 from barlytics.llm.tables import stored
 
 ROWS = 256  # texts whose alignments a Python worker hands over at once
+MEMO_ENTRIES = 250_000  # an alignment takes more memory than token ids
 MAX_BROADCAST_PAIRS = 4_000_000  # rows of three numbers each
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
 _BEFORE_SPACE = re.compile(r"(?s)(?<=\S)(?= .)")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
-def byte_of_sign() -> dict[str, int]:
-    """The byte that each sign of a byte-level vocabulary stands for.
-
-    Printable bytes are written as themselves, the others as the signs from U+0100 on.
-    """
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 def piece_bytes(piece: str) -> bytes:
     """The bytes of a sentence piece: U+2581 stands for a space, and ``<0xHH>`` for one byte."""
     if byte := _BYTE_PIECE.fullmatch(piece):
@@ -80,31 +72,28 @@ def shared_ends(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
 
 
 class Aligner:
-    """Tokens, groups and links of texts under a byte-level tokenizer A and a sentence-piece model B."""
+    """Tokens, groups and links of texts under the merge ranks A and the sentence-piece model B."""
 
-    def __init__(self, a_definition: bytes, b_model: bytes):
-        self.a = Tokenizer.from_str(a_definition.decode())
-        self.a.encode_special_tokens = True  # in a text, their strings are ordinary text
+    def __init__(self, a_ranks: bytes, b_model: bytes):
+        ranks = parse_ranks(a_ranks)
+        self.a = Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=b_model)
-        signs = byte_of_sign()
-        self.a_bytes = {i: bytes(map(signs.__getitem__, token)) for token, i in self.a.get_vocab(with_added_tokens=False).items()
-                        if all(map(signs.__contains__, token))}
+        self.a_bytes = {i: token for token, i in ranks.items()}
         self.b_bytes = [piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
-        self.memo = Memo(self.align_span)
+        self.memo = Memo(self.align_span, MEMO_ENTRIES)
 
     def align_span(self, span: str) -> tuple[str, bytes, int, int] | None:
         """Groups, links and token counts of a text that starts with a space; None if the tokens' bytes differ from it."""
-        a = self.a.encode(span, add_special_tokens=False).ids
-        b = self.b.encode(span[1:])
+        a, b = self.a.encode_ordinary(span), self.b.encode(span[1:])
         a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if not b or not b"".join(a_parts) == b"".join(b_parts) == span.encode():
             return None
-        groups, links, a_from, b_from = [], [], 0, 0
+        groups, links, a_from, b_from = [], array("q"), 0, 0
         for i, j in shared_ends(list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))):
-            groups.append(",".join(map(str, a[a_from:i + 1])) + "|" + ",".join(map(str, b[b_from:j + 1])))
+            groups.append(f"{','.join(map(str, a[a_from:i + 1]))}|{','.join(map(str, b[b_from:j + 1]))}")
             links.append(a[i] << 32 | b[j])
             a_from, b_from = i + 1, j + 1
-        return ";".join(groups), np.array(links, np.int64).tobytes(), len(a), len(b)
+        return ";".join(groups), links.tobytes(), len(a), len(b)
 
     def align(self, text: str) -> tuple[str, np.ndarray, int, int]:
         """Groups, links (A's id in the upper half) and token counts of a whole text; all empty if it has no tokens."""
@@ -116,8 +105,8 @@ class Aligner:
 
 
 @lru_cache(maxsize=1)
-def _worker_aligner(a_definition: bytes, b_model: bytes) -> Aligner:
-    return Aligner(a_definition, b_model)
+def _worker_aligner(a_ranks: bytes, b_model: bytes) -> Aligner:
+    return Aligner(a_ranks, b_model)
 
 
 def _alignment_column(texts: pa.Array, aligner: Aligner) -> pa.Array:
@@ -136,7 +125,7 @@ def _alignment_column(texts: pa.Array, aligner: Aligner) -> pa.Array:
 def align_tokens(docs: DataFrame, a_path: str, b_path: str, text: str = "text") -> DataFrame:
     """Add the alignment of two tokenizers on every whole ``text``, read with a space before it.
 
-    ``a_path`` names a byte-level tokenizer's definition, ``b_path`` a sentence-piece
+    ``a_path`` names a byte-level tokenizer's merge ranks, ``b_path`` a sentence-piece
     model that puts the space itself.  New columns, which replace others of their
     names: ``n_a`` and ``n_b`` tokens; ``n_groups``; ``groups``, the ids as
     ``a1,a2|b1;a3|b2,b3``; and ``links``, the pairs of ids whose tokens end
@@ -144,11 +133,11 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, text: str = "text")
     empty, or that either tokenizer's tokens don't spell exactly, has no tokens.
     """
     context = docs.sparkSession.sparkContext
-    a_definition, b_model = (context.broadcast(read_ranks(docs, path)) for path in (a_path, b_path))
+    a_ranks, b_model = (context.broadcast(read_ranks(docs, path)) for path in (a_path, b_path))
 
     @F.arrow_udf("n_a bigint, n_b bigint, n_groups bigint, groups string, links array<struct<a: int, b: int, times: int>>")
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        aligner = _worker_aligner(a_definition.value, b_model.value)
+        aligner = _worker_aligner(a_ranks.value, b_model.value)
         for texts in batches:
             for first in range(0, len(texts), ROWS):
                 yield _alignment_column(texts[first:first + ROWS], aligner)

@@ -12,7 +12,7 @@ from barlytics.llm.bpe import round_trip_texts, token_digests
 from barlytics.llm.cap_filters import embedding_near_duplicates
 from barlytics.llm.line_chunks import remove_repeated_passages
 from barlytics.llm.mixing import mix_sources
-from barlytics.llm.packing import document_pieces, pack
+from barlytics.llm.packing import WORD_END_PATTERN, document_pieces, pack
 from barlytics.llm.simhash import near_duplicates
 from barlytics.llm.tables import corpus_table
 from barlytics.llm.token_counts import count_section_tokens
@@ -97,7 +97,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces of at most 4096 tokens and their places in as few full sequences as possible."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    pieces = document_pieces(docs, tokenizer_file("word_bpe_49k.json"), 4096, end_id=1, words_apart=True)
+    pieces = document_pieces(docs, tokenizer_file("word_bpe_49k.json"), 4096, end_id=1, ascii_words=WORD_END_PATTERN)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
     return pack(digests, 4096)
 
@@ -105,7 +105,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how common the aligned pairs are."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     rated = rate_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "links", digest.alias("groups_sha256")))
     return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -8,6 +8,8 @@ packed again, until one block holds them all or hardly any of them fit together.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 
@@ -22,21 +24,33 @@ from barlytics.llm.memo import Memo
 from barlytics.llm.tables import stored
 
 BLOCK = 250_000  # items packed by one task, about
+# Contractions, words, digits and other signs, as tokenizers with word ends split lower-case ASCII text.
+WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+"
 NEARLY_FULL = 0.995
 STALLED = 0.9  # a round that leaves more of its items than this share is the last one
 ROWS = 512  # texts whose tokens a Python worker hands over at once
 
 
 @lru_cache(maxsize=2)
-def _token_memo(definition: bytes) -> Memo:
+def _token_memo(definition: bytes, ascii_words: str | None) -> Memo:
     """Token ids of texts as little-endian 32-bit integers, kept across batches and tasks."""
     tokenizer = Tokenizer.from_str(definition.decode())
     tokenizer.encode_special_tokens = True  # in a text, their strings are ordinary text
-    return Memo(lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes())
+    split = re.compile(ascii_words or "").findall
+    merge = tokenizer.model.tokenize
+
+    def encode(text: str) -> bytes:
+        if ascii_words and text.isascii() and text.isprintable():
+            ids = [token.id for word in split(text.lower()) for token in merge(word)]
+        else:
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    return Memo(encode)
 
 
 def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int | None = None,
-                    text: str = "text", words_apart: bool = False) -> DataFrame:
+                    text: str = "text", ascii_words: str | None = None) -> DataFrame:
     """One row per piece of at most ``capacity`` tokens, with the columns of ``docs`` but ``text``.
 
     A document is its whole text's tokens, then ``end_id`` if given.  Only longer
@@ -44,8 +58,11 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
     document's tokens before the piece, ``length`` its own, and ``tokens`` holds
     the ids as little-endian 32-bit integers.  Columns of these names are
     replaced.  A null text counts as empty; a document without any token has no
-    row.  ``words_apart`` says that the tokenizer drops white space and never
-    joins words across it; words are then encoded one by one and remembered.
+    row.
+
+    A tokenizer that ignores case and white space can take words one by one and
+    remember them.  ``ascii_words`` says so: it is the pattern by which such a
+    tokenizer splits lower-case ASCII words, which then skip its Unicode steps.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(docs, tokenizer_path))
     tail = b"" if end_id is None else int(end_id).to_bytes(4, "little")
@@ -53,10 +70,10 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
 
     @F.arrow_udf("array<binary>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo = _token_memo(shared.value)
+        memo = _token_memo(shared.value, ascii_words)
 
         def cut(text: str) -> list[bytes]:
-            words = text.replace("\n", " ").split(" ") if words_apart else [text]
+            words = text.replace("\n", " ").split(" ") if ascii_words else [text]
             tokens = b"".join(map(memo.__getitem__, words)) + tail
             return [tokens[at:at + size] for at in range(0, len(tokens), size)]
 

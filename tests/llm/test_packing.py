@@ -11,9 +11,9 @@ from tokenizers import Tokenizer
 
 from barlytics.llm.alignment import Aligner, align_tokens, rate_links, shared_ends
 from barlytics.llm.hard_negatives import hard_negatives
-from barlytics.llm.packing import document_pieces, pack, sequence_tokens
+from barlytics.llm.packing import WORD_END_PATTERN, document_pieces, pack, sequence_tokens
 
-ODD_TEXTS = [None, "", " ", "a", "The cat's  whiskers \n\n\n and  \t tabs ", "naïve Σίσυφος 中文字符没有空格 🙂 x", "<|endoftext|> is text", "a \n b",
+ODD_TEXTS = ["It's we'LL 'tis don't! A1b22 C_d --x'd'", "Don't-stop, 'RE: 50%%% of_it'", None, "", " ", "a", "The cat's  whiskers \n\n\n and  \t tabs ", "naïve Σίσυφος 中文字符没有空格 🙂 x", "<|endoftext|> is text", "a \n b",
              "▁ is a sign of its own", "=" * 300, "tail space ", "\x00\x1c \x1f b", "it is " * 300, "x  y", "e ́ accent", "a\r\n b \r\n\r\n c"]
 
 
@@ -24,14 +24,14 @@ def _file(name):
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     # The column names clash with those that the operators add.
-    rows = [(i, t, "x", 7) for i, t in enumerate([*ODD_TEXTS, *ODD_TEXTS[4:7]])] + [(None, "no id", None, None), (3, "a", "x", 7)]
+    rows = [(i, t, "x", 7) for i, t in enumerate([*ODD_TEXTS, *ODD_TEXTS[6:9]])] + [(None, "no id", None, None), (3, "a", "x", 7)]
     return spark.createDataFrame(rows, "doc_id bigint, text string, groups string, piece int")
 
 
 def test_pieces_hold_every_token_of_whole_documents(spark, odd_docs):
     tokenizer = Tokenizer.from_file(_file("word_bpe_49k.json"))
     tokenizer.encode_special_tokens = True
-    got = document_pieces(odd_docs, f"file://{_file('word_bpe_49k.json')}", 16, end_id=1, words_apart=True).collect()
+    got = document_pieces(odd_docs, f"file://{_file('word_bpe_49k.json')}", 16, end_id=1, ascii_words=WORD_END_PATTERN).collect()
     whole = Counter()
     for text, doc_id in ((r["text"], r["doc_id"]) for r in odd_docs.collect()):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
@@ -80,6 +80,7 @@ def _plain_alignment(text, tokenizer, model, aligner):
     if not text:
         return "", [], 0, 0
     a, b = tokenizer.encode(" " + text, add_special_tokens=False).ids, model.encode(text)
+    assert tokenizer.decode(a) == " " + text
     parts = [[aligner.a_bytes[i] for i in a], [aligner.b_bytes[i] for i in b]]
     if {b"".join(p) for p in parts} != {(" " + text).encode()}:
         return "", [], 0, 0
@@ -94,9 +95,10 @@ def _plain_alignment(text, tokenizer, model, aligner):
 
 
 def test_alignment_equals_that_of_whole_encodings(spark, odd_docs):
-    names = _file("byte_bpe_50k.json"), _file("piece_bpe_32k.model")
+    names = _file("byte_bpe_50k.tiktoken"), _file("piece_bpe_32k.model")
     aligner = Aligner(*(open(n, "rb").read() for n in names))
-    tokenizer, model = aligner.a, SentencePieceProcessor(model_file=names[1])
+    tokenizer, model = Tokenizer.from_file(_file("byte_bpe_50k.json")), SentencePieceProcessor(model_file=names[1])
+    tokenizer.encode_special_tokens = True
     rng = np.random.default_rng(8)
     signs = [" ", " ", " ", "\n", "\t", "a", "b", "it", "'s", "é", "中", "　", ".", "12", "🙂", "\x1d", " "]
     for _ in range(3000):
