@@ -24,10 +24,11 @@ from barlytics.operators.metrics import performance_summary as summarize
 from barlytics.operators.runs import duplicate_runs as find_duplicate_runs
 from barlytics.operators.runs import validate_runs as check_runs
 from barlytics.operators.sentiment import classify_from_replies, classify_with_model
-from barlytics.plans import batch, report_text, strategy, sweep
+from barlytics.plans import account, batch, news_outcomes, report_check, report_text, strategy, sweep
 from barlytics.schemas import BAR_COLUMNS, METRIC_COLUMNS
-from barlytics.session import new_work_dir
+from barlytics.session import new_work_dir, write_once
 from barlytics.sources import feed as feed_source
+from barlytics.sources import gaps as gap_source
 from barlytics.sources import reports as report_source
 from barlytics.sources import requests as request_source
 from barlytics.sources import store as store_source
@@ -483,6 +484,7 @@ def batch_backtest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, new_work_dir(spark, "report-store"), table_path(data_dir, "backtest_reports")
     )
     rejected.write.mode("append").parquet(f"{store.append_dir}-rejected-runs")
+    results = write_once(results, "run-results")
     store.append(report_source.build_reports(results))
     return results.select("run_id", "ticker", "company_name", *METRIC_COLUMNS)
 
@@ -571,7 +573,7 @@ def cli_backtest(spark: SparkSession, data_dir: str, ticker: str = "ZQXR",
     bars = request_source.sync_prices(request, store, read_table(spark, data_dir, "price_feed")).select(*BAR_COLUMNS)
     heads, reps = _news(spark, data_dir)
     summary = strategy.backtest_summary(bars, SHORT, LONG, THRESHOLD, CAPITAL, heads, reps)
-    named = lookup_company_name(summary, read_table(spark, data_dir, "companies"))
+    named = write_once(lookup_company_name(summary, read_table(spark, data_dir, "companies")), "summary")
     lines = report_text.format_metrics(named, ("ticker", "company_name"))
     title = named.select(
         F.lit(0).alias("line_no"),
@@ -613,3 +615,45 @@ def yearly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return yearly.select("ticker", F.col("year").cast("int"), F.col("bars").cast("bigint"), "return_pct", "end_value",
                          F.col("trades").cast("bigint"))
+
+
+def combined_account_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default strategy on all tickers as one account: cash, holdings, value, return and drawdown per day."""
+    return account.combined_account(_default_signals(spark, data_dir, with_text=False), CAPITAL)
+
+
+def strategy_vs_holding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, Sharpe ratio and deepest drawdown of the default strategy and of holding one share, per ticker."""
+    metrics = {"return_pct": "total_return_pct", "sharpe": "sharpe_ratio", "drawdown_pct": "max_drawdown_pct"}
+    held = summarize(account.held_share_ledger(_bars(spark, data_dir), CAPITAL), CAPITAL)
+    sides = [df.select("ticker", *[F.col(m).alias(f"{side}_{name}") for name, m in metrics.items()])
+             for side, df in (("strategy", _default_summary(spark, data_dir)), ("hold", held))]
+    return sides[0].join(sides[1], "ticker").select("ticker", *[f"{side}_{name}" for name in metrics for side in ("strategy", "hold")])
+
+
+def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days missing inside each ticker's history after loading every delivery.
+
+    The incremental load asks for days after a ticker's latest bar only, so these are never fetched again.
+    """
+    return gap_source.bar_gaps(price_feed_ingest(spark, data_dir), read_table(spark, data_dir, "price_feed"))
+
+
+def news_label_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices moved 1, 5 and 20 bars after news of each label: whether vetoing buys on negative news pays off."""
+    heads, reps = _news(spark, data_dir)
+    return news_outcomes.news_outcomes(_bars(spark, data_dir), heads, classify_from_replies(heads, reps))
+
+
+def sweep_adx_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ticker under all window pairs and four ADX thresholds: how much the trend gate matters."""
+    return sweep.sweep_thresholds(_bars(spark, data_dir), *_news(spark, data_dir)).select(
+        "ticker", "short_window", "long_window", "adx_threshold", "blocked_orders", "sharpe_ratio", "total_return_pct",
+        "max_drawdown_pct", "total_trades", "win_rate_pct",
+    )
+
+
+def run_report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored report against the same backtest on all bars delivered since: which reports are stale."""
+    return report_check.report_differences(
+        read_table(spark, data_dir, "backtest_reports"), price_feed_ingest(spark, data_dir), *_news(spark, data_dir))

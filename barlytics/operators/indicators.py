@@ -51,15 +51,20 @@ def window_count(length: int | Column) -> Column:
     return F.least(row_number_col(), length)
 
 
-def window_sum_by(length: Column, lengths: Sequence[int], keys: Sequence[str] = SERIES_KEYS, order: str = "date") -> Column:
-    """Exact trailing sum whose length is a column taking values in ``lengths``."""
-    choice = None
-    for value in sorted(set(int(v) for v in lengths)):
-        branch = window_sum(value, keys, order)
-        choice = F.when(length == value, branch) if choice is None else choice.when(length == value, branch)
-    if choice is None:
-        raise ValueError("window_sum_by needs at least one window length")
-    return choice
+def with_window_sums(df: DataFrame, lengths: Mapping[str, Column], keys: Sequence[str] = SERIES_KEYS, order: str = "date") -> DataFrame:
+    """Add exact trailing sums over as many rows as a column says, constant within a series.
+
+    ``lengths`` maps an output column to its length.  A window's sum is the
+    running sum less the one ``length`` rows earlier, so every row hands its
+    running sum on to the row ``length`` places later.  One sort brings them
+    together, whatever lengths the series have.
+    """
+    handed = [F.struct(F.lit(i).alias("kind"), length.cast("int").alias("rows")) for i, length in enumerate([F.lit(0), *lengths.values()])]
+    spread = df.select("*", F.explode(F.array(*handed)).alias("_handed")).withColumn("_place", row_number_col() + F.col("_handed.rows"))
+    arrived = Window.partitionBy(*keys).orderBy("_place", F.desc("_handed.kind")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = [F.last(F.when(F.col("_handed.kind") == i, F.col(PREFIX)), ignorenulls=True).over(arrived) for i in range(1, len(lengths) + 1)]
+    sums = [(F.col(PREFIX) - F.coalesce(e, F.lit(0).cast("decimal(38,0)"))).alias(name) for name, e in zip(lengths, earlier, strict=True)]
+    return spread.select("*", *sums).where(F.col("_handed.kind") == 0).drop("_handed", "_place")
 
 
 def mean_from_sum(total: Column, count: Column) -> Column:

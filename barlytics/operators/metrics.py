@@ -33,6 +33,7 @@ def performance_summary(
     keys: Sequence[str] = SERIES_KEYS,
     order: str = "date",
     periods: int = PERIODS_PER_YEAR,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """The ten metrics per series from ``account_ledger`` rows (with trade marks).
 
@@ -40,7 +41,8 @@ def performance_summary(
     bar return times ``periods`` (not compounded) and the Sharpe ratio uses a
     zero risk-free rate, 0 when the deviation is exactly 0.  Win rate counts
     break-even trades as non-winners; the profit/loss ratio is infinite with
-    trades but no loser and 0 without trades.
+    trades but no loser and 0 without trades.  ``extra`` are further named
+    aggregates, returned after the metrics.
     """
     capital_col = _capital(capital)
     closes = F.col("_closes")
@@ -55,7 +57,9 @@ def performance_summary(
         F.count_if(closes & (ret > 0)).alias("_wins"),
         F.avg(F.when(closes & (ret > 0), ret)).alias("_avg_win"),
         F.avg(F.when(closes & (ret < 0), ret)).alias("_avg_loss"),
+        *extra,
     )
+    own = aggregated.columns[len(aggregated.columns) - len(extra):] if extra else []
     trades = F.col("total_trades")
     avg_loss = F.abs(F.col("_avg_loss"))
     return aggregated.select(
@@ -79,11 +83,8 @@ def performance_summary(
         .when(F.col("_avg_loss").isNull(), F.lit(float("inf")))
         .otherwise(F.coalesce(F.col("_avg_win"), F.lit(0.0)) / avg_loss)
         .alias("profit_loss_ratio"),
+        *own,
     )
 
 
-def select_metrics(summary: DataFrame, keys: Sequence[str], *names: str) -> DataFrame:
-    return summary.select(*keys, *names)
-
-
-__all__ = ["performance_summary", "select_metrics", "METRIC_COLUMNS", "PERIODS_PER_YEAR"]
+__all__ = ["performance_summary", "METRIC_COLUMNS", "PERIODS_PER_YEAR"]

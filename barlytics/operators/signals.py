@@ -13,8 +13,8 @@ from barlytics.operators.indicators import (
     mean_from_sum,
     window_count,
     window_sum,
-    window_sum_by,
     with_exact_prefix,
+    with_window_sums,
 )
 from barlytics.operators.joins import broadcast_bounded
 from barlytics.operators.series import row_number_col, series_window
@@ -47,7 +47,6 @@ def crossover_signal(
     long_window: int | str = DEFAULT_LONG,
     keys: Sequence[str] = SERIES_KEYS,
     order: str = "date",
-    window_lengths: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add ``short_mavg``, ``long_mavg`` and the state ``signal``.
 
@@ -55,21 +54,17 @@ def crossover_signal(
     the row number is past the short window (a warm-up of ``short_window``
     rows, while the long mean may still be partial), else 0.  The comparison
     is exact: ``short_sum * long_count > long_sum * short_count`` on exact
-    integer sums.  Windows are literals, or column names whose values are
-    listed in ``window_lengths``.
+    integer sums.  Windows are literals, or names of columns that are constant
+    within a series.
     """
     check_windows(short_window, long_window)
     df = with_exact_prefix(df, "close", keys, order)
     rn = row_number_col()
     if isinstance(short_window, int) and isinstance(long_window, int):
-        short_sum, long_sum = window_sum(short_window, keys, order), window_sum(long_window, keys, order)
+        df = df.select("*", window_sum(short_window, keys, order).alias("_short_sum"), window_sum(long_window, keys, order).alias("_long_sum"))
     else:
-        if not window_lengths:
-            raise ValueError("window_lengths must list the values of per-row window columns")
-        short_sum = window_sum_by(_as_col(short_window), window_lengths, keys, order)
-        long_sum = window_sum_by(_as_col(long_window), window_lengths, keys, order)
+        df = with_window_sums(df, {"_short_sum": _as_col(short_window), "_long_sum": _as_col(long_window)}, keys, order)
     short_n, long_n = window_count(_as_col(short_window)), window_count(_as_col(long_window))
-    df = df.select("*", short_sum.alias("_short_sum"), long_sum.alias("_long_sum"))
     above = F.col("_short_sum") * long_n.cast("decimal(10,0)") > F.col("_long_sum") * short_n.cast("decimal(10,0)")
     return (
         df.withColumn("short_mavg", mean_from_sum(F.col("_short_sum"), short_n))
@@ -126,7 +121,7 @@ def attach_headlines(
     keys = ["date", "ticker"] if by_ticker else ["date"]
     if not with_text:
         return bars.join(F.broadcast(daily.drop("headline")), keys, "left")
-    side = broadcast_bounded(daily, F.length("headline") + F.lit(24), max_text_bytes)
+    side = broadcast_bounded(daily, F.octet_length("headline") + F.lit(24), max_text_bytes)
     return bars.join(side, keys, "left")
 
 

@@ -2,18 +2,18 @@
 
 A request's bars are its ticker's bars inside ``[start_date, end_date)``; the
 indicators restart at the range's first bar, so each request is its own
-series keyed by ``run_id``.  Window lengths differ per request: the exact
-running sum is computed once per series and each request picks its lagged
-value among the distinct lengths in use (bounded by the form's limits).
+series keyed by ``run_id``, with its own window lengths.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.operators.lookups import attach_company_name
-from barlytics.operators.runs import validate_runs
+from barlytics.operators.runs import RUN_PARAMETERS, validate_runs
 from barlytics.plans.strategy import generate_signals, run_backtest
 from barlytics.schemas import METRIC_COLUMNS
 from barlytics.sources.requests import bars_in_ranges
@@ -22,21 +22,10 @@ RUN_KEYS = ("run_id",)
 RUN_COLUMNS = ("run_id", "short_window", "long_window", "adx_threshold", "initial_capital")
 
 
-def window_lengths_in_use(runs: DataFrame) -> list[int]:
-    """Distinct window lengths of the requests (a handful of small integers)."""
-    rows = (
-        runs.select(F.explode(F.array("short_window", "long_window")).alias("w")).where(F.col("w") > 0).distinct().collect()
-    )
-    return sorted(int(r["w"]) for r in rows)
-
-
 def _run_ledgers(
     runs: DataFrame, bars: DataFrame, headlines: DataFrame | None, replies: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
     """Ledger rows and the ten metrics for each request with at least one bar."""
-    lengths = window_lengths_in_use(runs)
-    if not lengths:
-        lengths = [1]
     series = bars_in_ranges(runs, bars, request_cols=RUN_COLUMNS)
     signals = generate_signals(
         series,
@@ -46,7 +35,6 @@ def _run_ledgers(
         headlines,
         replies,
         keys=RUN_KEYS,
-        window_lengths=lengths,
         keep_internal=True,
         with_text=False,
     )
@@ -59,8 +47,15 @@ def run_backtests(
     headlines: DataFrame | None = None,
     replies: DataFrame | None = None,
 ) -> DataFrame:
-    """The ten metrics for each request with at least one bar (requests must be valid)."""
-    return _run_ledgers(runs, bars, headlines, replies)[1]
+    """The ten metrics for each request with at least one bar (requests must be valid).
+
+    Requests of equal parameters are computed once, under the first one's id.
+    """
+    first = runs.groupBy(*RUN_PARAMETERS).agg(F.min("run_id").alias("first_run_id"))
+    metrics = _run_ledgers(first.withColumnRenamed("first_run_id", "run_id"), bars, headlines, replies)[1]
+    equal = [runs[c].eqNullSafe(first[c]) for c in RUN_PARAMETERS]
+    members = runs.join(first, reduce(Column.__and__, equal)).select(runs["run_id"], "first_run_id")
+    return members.join(metrics.withColumnRenamed("run_id", "first_run_id"), "first_run_id").drop("first_run_id")
 
 
 def run_charts(

@@ -64,7 +64,6 @@ def indicator_signals(
     keys: Sequence[str] = SERIES_KEYS,
     order: str = "date",
     adx_length: int = ADX_LENGTH,
-    window_lengths: Sequence[int] | None = None,
 ) -> DataFrame:
     """Averages, ADX, signal, orders and the trend gate (no news yet).
 
@@ -73,7 +72,7 @@ def indicator_signals(
     """
     require_columns(bars, ["open", "high", "low", "close"], "generate_signals")
     check_windows(short_window, long_window)
-    df = crossover_signal(bars, short_window, long_window, keys, order, window_lengths)
+    df = crossover_signal(bars, short_window, long_window, keys, order)
     df = adx(df, adx_length, keys, order)
     df = crossover_orders(df, keys, order).withColumn("_crossover_positions", F.col("positions"))
     return adx_gate(df, adx_threshold).withColumn("_gated_positions", F.col("positions"))
@@ -87,13 +86,10 @@ def attach_news(signals: DataFrame, news: DataFrame, by_ticker: bool = False) ->
     it is broadcast only after its measured size passes a limit.
     """
     keys = ["date", "ticker"] if by_ticker else ["date"]
-    if not by_ticker and "headline" not in news.columns and "reply" not in news.columns:
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c in ("headline", "reply") if c in news.columns]
+    if not by_ticker and not texts:
         return signals.join(F.broadcast(news), keys, "left")
-    side = broadcast_bounded(
-        news,
-        F.coalesce(F.length("headline"), F.lit(0)) + F.coalesce(F.length("reply"), F.lit(0)) + F.lit(48),
-        MAX_HEADLINE_BYTES,
-    )
+    side = broadcast_bounded(news, sum(texts, F.lit(48)), MAX_HEADLINE_BYTES)
     return signals.join(side, keys, "left")
 
 
@@ -108,7 +104,6 @@ def generate_signals(
     keys: Sequence[str] = SERIES_KEYS,
     order: str = "date",
     adx_length: int = ADX_LENGTH,
-    window_lengths: Sequence[int] | None = None,
     by_ticker: bool = False,
     keep_internal: bool = False,
     with_text: bool = True,
@@ -123,7 +118,7 @@ def generate_signals(
     Neutral and nothing is vetoed.  Raises ``ValueError`` when OHLC columns
     are missing or a literal short window is not below the long one.
     """
-    gated = indicator_signals(bars, short_window, long_window, adx_threshold, keys, order, adx_length, window_lengths)
+    gated = indicator_signals(bars, short_window, long_window, adx_threshold, keys, order, adx_length)
     if headlines is None:
         out = gated.withColumn("headline_id", F.lit(None).cast("bigint")).withColumn(
             "headline", F.lit(None).cast("string")
@@ -174,12 +169,11 @@ def backtest_summary(
     headlines: DataFrame | None = None,
     replies: DataFrame | None = None,
     keys: Sequence[str] = SERIES_KEYS,
-    window_lengths: Sequence[int] | None = None,
 ) -> DataFrame:
     """Signals, ledger, trades and metrics for every series in one plan."""
     signals = generate_signals(
         bars, short_window, long_window, adx_threshold, headlines, replies, keys=keys,
-        window_lengths=window_lengths, keep_internal=True, with_text=False,
+        keep_internal=True, with_text=False,
     )
     _, summary = run_backtest(signals, capital, keys)
     return summary

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -68,6 +68,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return _join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new work folder and read it back, so that several readers share one computation."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _join(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])

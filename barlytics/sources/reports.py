@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.operators.numbering import number_rows
@@ -124,6 +124,11 @@ def decode_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+def stored_metrics() -> Column:
+    """The ten metrics in ``performance_metrics`` as doubles; a missing or unreadable one is NULL."""
+    return F.from_json("performance_metrics", ", ".join(f"{m} double" for m in METRIC_COLUMNS), _JSON_OPTIONS)
+
+
 def latest_report_per_ticker(reports: DataFrame) -> DataFrame:
     """Each ticker's newest report (latest run time, then largest id) with two headline metrics."""
     latest = reports.groupBy("ticker").agg(

@@ -2,27 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.operators.ranges import count_in_ranges, merge_ranges
 from barlytics.schemas import BAR_COLUMNS
 from barlytics.sources.feed import valid_feed_bars
 from barlytics.sources.store import BarStore, append_prices, latest_dates
 
-# Above this many requests, the request side is not broadcast; the range join
-# then shuffles on (ticker, year) so one ticker's requests and bars spread
-# over its years instead of meeting in one task.
-MAX_BROADCAST_REQUESTS = 1_000_000
-# Salt buckets of the large-table path: a hot ticker's requests for one year
-# are split over this many tasks (its bars are copied to each bucket).
-RANGE_JOIN_SALTS = 16
-# Up to this many distinct requested tickers, the ticker list is also pushed
-# into the bar scan as an IN filter (row groups of other tickers are skipped).
-MAX_PUSHED_TICKERS = 1_000
-
-
-def _in_range(bars: DataFrame, reqs: DataFrame, start: str, end: str) -> Column:
-    return (bars["ticker"] == reqs["ticker"]) & (bars["date"] >= reqs[start]) & (bars["date"] < reqs[end])
+# Requests for one ticker and year that one task pairs with its bars; more are split over several.
+REQUESTS_PER_TASK = 4_096
 
 
 def bars_in_ranges(
@@ -31,65 +20,44 @@ def bars_in_ranges(
     start: str = "start_date",
     end: str = "end_date",
     request_cols: tuple[str, ...] = ("run_id",),
-    how: str = "inner",
-    max_broadcast: int = MAX_BROADCAST_REQUESTS,
 ) -> DataFrame:
-    """Pair each request with its ticker's bars in ``[start, end)``.
-
-    ``how`` is "inner" (request columns plus bar columns) or "left_semi"
-    (rows of ``bars``, with all their columns, inside any request).  Requests are counted first: a small request
-    table is broadcast to the bar scan, so the pairing happens map-side; a
-    large one joins on (ticker, year, salt): each request is exploded over
-    the years it spans and given one of ``RANGE_JOIN_SALTS`` buckets, and
-    each bar is copied to every bucket, so even a ticker holding a third of
-    all requests spreads over years times buckets tasks.  The semi join keeps
-    the (ticker, year) key without salt, since it never multiplies rows.
+    """Pair each request with its ticker's bars in ``[start, end)``; request columns, then bar columns.
+
+    Both sides meet by ticker, year and part.  A year of a ticker that many
+    requests ask for has several parts: its requests are dealt over them and its
+    bars go to each.  The table of such years has at most one row for
+    ``REQUESTS_PER_TASK`` requests, and is broadcast.
     """
-    reqs = requests.where(F.col("ticker").isNotNull() & (F.col(end) > F.col(start)))
     keep = ["ticker", start, end, *[c for c in request_cols if c not in ("ticker", start, end)]]
-    reqs = reqs.select(*keep)
-    bars, count = prune_to_requests(bars, reqs, start, end)
-    if count <= max_broadcast:
-        side = F.broadcast(reqs)
-        joined = bars.join(side, _in_range(bars, side, start, end), how)
-    else:
-        years = F.sequence(F.year(start), F.year(F.date_sub(F.col(end), 1)))
-        side = reqs.withColumn("_year", F.explode(years))
-        keyed = bars.withColumn("_year", F.year("date"))
-        cond = _in_range(keyed, side, start, end) & (keyed["_year"] == side["_year"])
-        if how == "left_semi":
-            # A semi join never multiplies rows, so it needs no salt.
-            joined = keyed.join(side, cond, how).drop("_year")
-        else:
-            side = side.withColumn("_salt", F.pmod(F.xxhash64(*keep), F.lit(RANGE_JOIN_SALTS)))
-            salts = F.sequence(F.lit(0), F.lit(RANGE_JOIN_SALTS - 1)).cast("array<bigint>")
-            keyed = keyed.withColumn("_salt", F.explode(salts))
-            cond = cond & (keyed["_salt"] == side["_salt"])
-            joined = keyed.join(side, cond, how).drop(keyed["_year"]).drop(keyed["_salt"])
-    if how == "left_semi":
-        return joined
-    return joined.select(*[reqs[c] for c in keep], *[bars[c] for c in BAR_COLUMNS if c != "ticker"])
-
-
-def prune_to_requests(bars: DataFrame, reqs: DataFrame, start: str, end: str) -> tuple[DataFrame, int]:
-    """Restrict a bar scan to the requests' overall date range (and tickers, when few).
-
-    These are plain literal filters, so Catalyst pushes them into the
-    Parquet scan and row groups outside them are skipped; the exact
-    per-request range is still applied by the join.  Returns the pruned
-    bars and the number of requests (both from one small aggregate).
+    reqs = requests.where(F.col("ticker").isNotNull() & (F.col(end) > F.col(start))).select(*keep)
+    bars = prune_to_requests(bars, reqs, start, end)
+    asked = reqs.withColumn("_year", F.explode(F.sequence(F.year(start), F.year(F.date_sub(F.col(end), 1)))))
+    busy = F.broadcast(asked.groupBy("ticker", "_year").count().where(F.col("count") > REQUESTS_PER_TASK).select(
+        "ticker", "_year", F.ceil(F.col("count") / REQUESTS_PER_TASK).cast("int").alias("_parts")))
+    parts = F.coalesce(F.col("_parts"), F.lit(1))
+    side = asked.join(busy, ["ticker", "_year"], "left").withColumn("_part", F.pmod(F.xxhash64(*keep), parts).cast("int"))
+    dealt = bars.withColumn("_year", F.year("date")).join(busy, ["ticker", "_year"], "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    # Without this shuffle, the few scan tasks that hold a much requested ticker would emit all its pairs.
+    keys = ["ticker", "_year", "_part"]
+    paired = dealt.repartition(*keys).join(side, keys).where((F.col("date") >= F.col(start)) & (F.col("date") < F.col(end)))
+    return paired.select(*keep, *[c for c in BAR_COLUMNS if c != "ticker"])
+
+
+def prune_to_requests(rows: DataFrame, reqs: DataFrame, start: str, end: str) -> DataFrame:
+    """Restrict a scan to the requests' overall range of tickers and, where ``rows`` has them, dates.
+
+    These are plain literal filters, so Catalyst pushes them into the Parquet
+    scan and row groups outside them are skipped.  Each request's own range is
+    left to what follows.
     """
-    stats = reqs.agg(
-        F.count(F.lit(1)).alias("requests"), F.min(start).alias("lo"), F.max(end).alias("hi"),
-        F.count_distinct("ticker").alias("n"),
-    ).first()
-    if stats["lo"] is None:
-        return bars.where(F.lit(False)), 0
-    bars = bars.where((F.col("date") >= F.lit(stats["lo"])) & (F.col("date") < F.lit(stats["hi"])))
-    if stats["n"] <= MAX_PUSHED_TICKERS:
-        tickers = [r["ticker"] for r in reqs.select("ticker").distinct().collect()]
-        bars = bars.where(F.col("ticker").isin(tickers))
-    return bars, int(stats["requests"])
+    bounds = reqs.agg(F.min("ticker").alias("first"), F.max("ticker").alias("last"), F.min(start).alias("lo"), F.max(end).alias("hi")).first()
+    if bounds["first"] is None:
+        return rows.where(F.lit(False))
+    rows = rows.where(F.col("ticker").between(bounds["first"], bounds["last"]))
+    if "date" not in rows.columns:
+        return rows
+    return rows.where((F.col("date") >= F.lit(bounds["lo"])) & (F.col("date") < F.lit(bounds["hi"])))
 
 
 def scan_prices(requests: DataFrame, bars: DataFrame) -> DataFrame:
@@ -105,22 +73,10 @@ def price_coverage(requests: DataFrame, bars: DataFrame) -> DataFrame:
     the (exclusive) end; gaps and a late first bar are not checked.
     """
     reqs = requests.where(F.col("ticker").isNotNull()).select("run_id", "ticker", "start_date", "end_date")
-    counted = bars_in_ranges(reqs, bars).groupBy("run_id").agg(
-        F.count("date").alias("bar_count"), F.max("date").alias("last_date")
-    )
-    out = reqs.join(counted, "run_id", "left")
-    complete = (F.coalesce(F.col("bar_count"), F.lit(0)) > 0) & (
-        F.col("last_date") >= F.date_sub(F.col("end_date"), 1)
-    )
-    return out.select(
-        "run_id",
-        "ticker",
-        F.coalesce(F.col("bar_count"), F.lit(0)).cast("bigint").alias("bar_count"),
-        "last_date",
-        F.coalesce(complete, F.lit(False)).alias("complete"),
-        "start_date",
-        "end_date",
-    )
+    counted = count_in_ranges(reqs, bars)
+    complete = (F.col("row_count") > 0) & (F.col("last_date") >= F.date_sub(F.col("end_date"), 1))
+    return counted.select("run_id", "ticker", F.col("row_count").alias("bar_count"), "last_date",
+                          F.coalesce(complete, F.lit(False)).alias("complete"), "start_date", "end_date")
 
 
 def missing_ranges(requests: DataFrame, bars: DataFrame) -> DataFrame:
@@ -146,11 +102,11 @@ def sync_prices(requests: DataFrame, store: BarStore, feed: DataFrame) -> DataFr
 
     Missing ranges are fixed against the store before the load; feed rows
     outside every missing range are not loaded; stored keys keep their values.
+    However many requests a ticker has, its missing ranges are merged to a few.
     """
     before = store.read()
-    tails = missing_ranges(requests, before)
-    loaded = bars_in_ranges(
-        tails, valid_feed_bars(feed), start="fetch_start", end="fetch_end", request_cols=(), how="left_semi"
-    )
-    store.append(append_prices(loaded, before))
+    tails = merge_ranges(missing_ranges(requests, before), "fetch_start", "fetch_end")
+    new = append_prices(valid_feed_bars(prune_to_requests(feed, tails, "fetch_start", "fetch_end")), before)
+    wanted = (new["ticker"] == tails["ticker"]) & (new["date"] >= tails["fetch_start"]) & (new["date"] < tails["fetch_end"])
+    store.append(new.join(tails, wanted, "left_semi"))
     return scan_prices(requests, store.read())

@@ -59,10 +59,15 @@ def load_feed(store: BarStore, feed: DataFrame, quarantine_dir: str | None = Non
     """Append every new key of the landed feed to the store; returns the appended rows' plan.
 
     With ``quarantine_dir``, the rejected feed rows (with their reason) are
-    appended there as Parquet, so bad deliveries can be inspected later.
+    appended there as Parquet, so bad deliveries can be inspected later.  A
+    delivery (``batch_id``) whose rejected rows are there already is left out, so
+    a repeated load adds nothing.
     """
     if quarantine_dir:
-        quarantine(feed).write.mode("append").parquet(quarantine_dir)
+        rejected = quarantine(feed)
+        store.spark.createDataFrame([], rejected.schema).write.mode("append").parquet(quarantine_dir)
+        known = store.spark.read.schema(rejected.schema).parquet(quarantine_dir).select("batch_id").distinct()
+        rejected.join(known, "batch_id", "left_anti").select(*rejected.columns).write.mode("append").parquet(quarantine_dir)
     new_rows = append_prices(valid_feed_bars(feed), store.read())
     store.append(new_rows)
     return new_rows

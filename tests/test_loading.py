@@ -119,20 +119,42 @@ def test_sync_twice_is_stable(spark, sf001):
     assert len(first) >= jobs.scan_prices(spark, sf001).count()
 
 
-def test_large_request_path_matches_broadcast_path(spark, sf001):
-    from barlytics.sources.requests import bars_in_ranges
+def _brute_force_pairs(requests, bars):
+    pairs = requests.merge(bars, on="ticker")
+    return pairs[(pairs.date >= pairs.start_date) & (pairs.date < pairs.end_date)]
 
-    runs = spark.read.parquet(f"{sf001}/backtest_runs.parquet")
-    bars = spark.read.parquet(f"{sf001}/stock_prices.parquet")
-    small = sorted(tuple(r) for r in bars_in_ranges(runs, bars).collect())
-    large = sorted(tuple(r) for r in bars_in_ranges(runs, bars, max_broadcast=0).collect())
-    assert small == large and small
-    feed = valid_feed_bars(spark.read.parquet(f"{sf001}/price_feed.parquet"))
-    semi_small = sorted(tuple(r) for r in bars_in_ranges(runs, feed, request_cols=(), how="left_semi").collect())
-    semi_large = sorted(
-        tuple(r) for r in bars_in_ranges(runs, feed, request_cols=(), how="left_semi", max_broadcast=0).collect()
-    )
-    assert semi_small == semi_large
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_range_lookups_match_brute_force(spark, request, folder, monkeypatch):
+    monkeypatch.setattr("barlytics.sources.requests.REQUESTS_PER_TASK", 3)  # so that most tickers' years are split
+    data_dir = request.getfixturevalue(folder)
+    runs = pd.read_parquet(f"{data_dir}/backtest_runs.parquet")[["run_id", "ticker", "start_date", "end_date"]]
+    runs = runs[runs.ticker.notna()]
+    pairs = _brute_force_pairs(runs, pd.read_parquet(f"{data_dir}/stock_prices.parquet")[["ticker", "date"]])
+    got = jobs.scan_prices(spark, data_dir).select("run_id", "date").toPandas()
+    assert sorted(zip(got.run_id, got.date)) == sorted(zip(pairs.run_id, pairs.date)) != []
+    counts = pairs.groupby("run_id").date.agg(["count", "max"])
+    for r in jobs.price_coverage(spark, data_dir).collect():
+        assert (r["bar_count"], r["last_date"]) == (tuple(counts.loc[r["run_id"]]) if r["run_id"] in counts.index else (0, None))
+
+
+def test_merged_ranges_cover_the_same_days(spark):
+    import random
+
+    from barlytics.operators.ranges import merge_ranges
+
+    rng, day0 = random.Random(2), dt.date(2022, 1, 1)
+    rows = []
+    for i in range(60):
+        first = rng.randrange(300)
+        rows.append((i % 3, str(i % 3), day0 + dt.timedelta(first), day0 + dt.timedelta(first + rng.randrange(-2, 12))))
+    rows += [(9, None, day0, day0 + dt.timedelta(3)), (9, "x", None, day0)]
+
+    def days(ranges):
+        return sorted((r[1], r[2] + dt.timedelta(i)) for r in ranges if None not in r for i in range((r[3] - r[2]).days))
+
+    merged = [(0, r["ticker"], r["start_date"], r["end_date"]) for r in merge_ranges(spark.createDataFrame(rows, REQ)).collect()]
+    assert days(merged) == sorted(set(days(rows))) and len(merged) < 50
 
 
 def test_load_sets_rejected_rows_aside(spark, odd_dir):
@@ -143,4 +165,6 @@ def test_load_sets_rejected_rows_aside(spark, odd_dir):
     load_feed(store, spark.read.parquet(f"{odd_dir}/price_feed.parquet"), folder)
     kept = spark.read.parquet(folder)
     assert kept.count() == jobs.price_feed_quarantine(spark, odd_dir).count() > 0
+    load_feed(store, spark.read.parquet(f"{odd_dir}/price_feed.parquet"), folder)
+    assert spark.read.parquet(folder).count() == kept.count()
     assert set(r.reason for r in kept.select("reason").distinct().collect()) <= {"bad_date", "missing_price", "missing_volume"}
