@@ -3,6 +3,8 @@
 import io
 import os
 import random
+from functools import reduce
+from time import process_time
 
 import pytest
 import tiktoken
@@ -85,6 +87,26 @@ def test_layout_words_in_names_hide_no_article():
     assert shown(f"<div class='with-sidebar'>Short</div><p>{text}") == ["Short", text.strip()]
 
 
+def test_tags_end_outside_quotes_and_items_end_by_themselves():
+    assert list(page_blocks('<p title="a > b">Hello<p title=it\'s data-id="menu">there')) == [("p", "Hello"), ("p", "there")]
+    page = "<ul><li>One<ul><li>Inner</ul><li>Two</ul><table><tr><td>a<td><p>b<tr><td>c</table><dl><dt>d<dd>e</dl>"
+    assert [path for path, _ in page_blocks(page)] == [
+        "ul/li", "ul/li/ul/li", "ul/li", "table/tr/td", "table/tr/td/p", "table/tr/td", "dl/dt", "dl/dd"]
+
+
+def test_long_pages_take_time_in_line_with_their_length():
+    for piece in ("<li>item", "<div>text", "<p>a<h2>b</i></td>", "<span class=ad>x"):
+        started = process_time()
+        assert len(list(page_blocks("<ul>" + piece * 100_000))) >= 100_000
+        assert process_time() - started < 30
+
+
+def test_wrappers_of_different_pages_stay_small():
+    pages = [fold([("nav", 4)] + [(f"p{page * at % 97}", 5) for at in range(1, 60)]) for page in range(1, 300)]
+    wrapper = reduce(align, pages)
+    assert len(wrapper) < 100 and wrapper[0].slots == ("nav",) and not wrapper[0].optional
+
+
 def test_wrappers_find_repeated_and_optional_parts():
     one = fold([("h1", 5), ("p", 9), ("p", 9), ("p", 9)])
     assert one == [Part(("h1",), False, False, 5), Part(("p",), True, False, 27)]
