@@ -16,10 +16,14 @@ NEGATIVE = "Negative"
 _OUTER_WHITE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
 
+def without_outer_white_space(text: Column | str) -> Column:
+    """A text without leading and trailing white space of any kind."""
+    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+
+
 def capitalized_reply(reply: Column | str) -> Column:
     """Outer white space removed, first character upper case, the rest lower."""
-    reply = F.col(reply) if isinstance(reply, str) else reply
-    stripped = F.regexp_replace(reply, _OUTER_WHITE_SPACE, "")
+    stripped = without_outer_white_space(reply)
     return F.concat(F.upper(F.substring(stripped, 1, 1)), F.lower(F.substring(stripped, 2, 1 << 30)))
 
 

@@ -24,13 +24,14 @@ from barlytics.operators.metrics import performance_summary as summarize
 from barlytics.operators.runs import duplicate_runs as find_duplicate_runs
 from barlytics.operators.runs import validate_runs as check_runs
 from barlytics.operators.sentiment import classify_from_replies, classify_with_model
-from barlytics.plans import account, batch, news_outcomes, report_check, report_text, strategy, sweep
+from barlytics.plans import account, batch, news_outcomes, pending_news, report_check, report_text, strategy, sweep
 from barlytics.schemas import BAR_COLUMNS, METRIC_COLUMNS
 from barlytics.session import new_work_dir, write_once
 from barlytics.sources import feed as feed_source
 from barlytics.sources import gaps as gap_source
 from barlytics.sources import reports as report_source
 from barlytics.sources import requests as request_source
+from barlytics.sources import spellings, splits
 from barlytics.sources import store as store_source
 from barlytics.sources.tables import read_table, table_path
 
@@ -657,3 +658,35 @@ def run_report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored report against the same backtest on all bars delivered since: which reports are stale."""
     return report_check.report_differences(
         read_table(spark, data_dir, "backtest_reports"), price_feed_ingest(spark, data_dir), *_news(spark, data_dir))
+
+
+def open_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades that the default strategy still has open after loading every delivery."""
+    bars = price_feed_ingest(spark, data_dir)
+    orders = strategy.generate_signals(bars, SHORT, LONG, THRESHOLD, *_news(spark, data_dir), keep_internal=True, with_text=False)
+    return ledger.open_trades(orders)
+
+
+def full_investment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default strategy with the whole account invested at every buy: what following it would earn."""
+    orders = _default_signals(spark, data_dir, keep_internal=True, with_text=False)
+    invested = account.full_investment_ledger(orders, CAPITAL)
+    # Trades are not counted here, so none is marked as closed.
+    unmarked = invested.withColumns({"_closes": F.lit(False), "trade_return": F.lit(None).cast("double")})
+    return summarize(unmarked, CAPITAL).select("ticker", F.col("final_portfolio_value").alias("final_value"), "total_return_pct",
+                                               "annualized_return", "sharpe_ratio", "max_drawdown_pct")
+
+
+def merged_ticker_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history per ticker after loading every delivery, whatever the case and outer spaces it was written with."""
+    return spellings.merge_spellings(price_feed_ingest(spark, data_dir))
+
+
+def split_rebased_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All bars after loading every delivery on one price basis, so that a later split doesn't look like a crash."""
+    return splits.rebased_prices(_bars(spark, data_dir), read_table(spark, data_dir, "price_feed"))
+
+
+def pending_sentiment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline texts that still need a label for the default signals or a submitted backtest, each once."""
+    return pending_news.pending_headlines(read_table(spark, data_dir, "backtest_runs"), _bars(spark, data_dir), *_news(spark, data_dir))

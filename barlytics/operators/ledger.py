@@ -100,16 +100,43 @@ def drawdown(portfolio: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: str
     return df.withColumn("drawdown", (F.col("growth") - F.col("peak")) / F.col("peak"))
 
 
+def trade_order() -> Column:
+    """``positions`` where it can open or close a trade, else NULL: exactly +1 or -1, and no buy at a zero
+    close (a zero entry price would read as no trade)."""
+    return F.when(F.col("positions").isin(1, -1) & ~((F.col("positions") == 1) & (F.col("close") == 0)), F.col("positions"))
+
+
+def in_trade(keys: Sequence[str] = SERIES_KEYS, order: str = "date") -> Column:
+    """Whether a trade from an earlier row is still open when a row begins."""
+    return F.coalesce(F.last(trade_order(), ignorenulls=True).over(before_window(keys, order)) == 1, F.lit(False))
+
+
+def open_trades(orders: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: str = "date") -> DataFrame:
+    """The trade that each series still has open after its last row; series without one have no row.
+
+    ``open_return`` values it at the last close, and ``bars_held`` counts the
+    rows after the entry.
+    """
+    df = with_row_number(orders, keys, order).withColumn("_in_trade", in_trade(keys, order))
+    row = F.struct(F.col(order).alias("date"), F.col("close"), row_number_col().alias("number"))
+    ends = df.groupBy(*keys).agg(
+        F.max(F.when((trade_order() == 1) & ~F.col("_in_trade"), row)).alias("entry"),
+        F.max(row).alias("last"),
+        F.max(F.when(trade_order().isNotNull(), F.struct(F.col(order), trade_order().alias("side"))))["side"].alias("side"),
+    )
+    entry, last = F.col("entry"), F.col("last")
+    return ends.where(F.col("side") == 1).select(
+        *keys, entry["date"].alias("entry_date"), entry["close"].alias("entry_price"), last["date"].alias("last_date"),
+        last["close"].alias("last_close"), ((last["close"] - entry["close"]) / entry["close"]).alias("open_return"),
+        (last["number"] - entry["number"]).cast("bigint").alias("bars_held"))
+
+
 def mark_trades(orders: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: str = "date") -> DataFrame:
     """Mark closing sells with their trade: ``_closes``, entry date/price and ``trade_return``.
 
-    Only orders of exactly +1 or -1 count, and a buy at a zero close is
-    ignored (a zero entry price would read as no trade).
+    Only the orders of ``trade_order`` count.
     """
-    kept = F.when(
-        F.col("positions").isin(1, -1) & ~((F.col("positions") == 1) & (F.col("close") == 0)), F.col("positions")
-    )
-    df = orders.withColumn("_kept", kept)
+    df = orders.withColumn("_kept", trade_order())
     before = before_window(keys, order)
     df = df.withColumn("_prev_kept", F.last("_kept", ignorenulls=True).over(before))
     effective = F.col("_kept").isNotNull() & (F.col("_kept") != F.coalesce(F.col("_prev_kept"), F.lit(-1)))
@@ -161,7 +188,7 @@ def account_ledger(
     run, before, w = running_window(keys, order), before_window(keys, order), series_window(keys, order)
     pos = F.col("positions")
     defined = ~((row_number_col() == 1) & pos.isNull())
-    kept = F.when(pos.isin(1, -1) & ~((pos == 1) & (F.col("close") == 0)), pos)
+    kept = trade_order()
     df = df.select(
         "*",
         F.when(defined, _capital(capital) - F.sum(F.coalesce(pos, F.lit(0)) * F.col("close")).over(run)).alias("cash"),

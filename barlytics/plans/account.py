@@ -1,4 +1,4 @@
-"""One account over all series, and the account that buys one share and holds it."""
+"""Other accounts than one share per order: all series as one, one share held, everything invested."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barlytics import SERIES_KEYS
 from barlytics.functions.exact import exact_units, units_to_double
-from barlytics.operators.ledger import DEFAULT_CAPITAL, account_ledger, drawdown, period_returns, share_position
+from barlytics.operators.ledger import DEFAULT_CAPITAL, account_ledger, drawdown, in_trade, period_returns, share_position
 from barlytics.operators.series import row_number_col, series_window, with_row_number
 
 
@@ -39,3 +39,15 @@ def held_share_ledger(bars: DataFrame, capital: float = DEFAULT_CAPITAL, keys: t
     """The ledger of an account that buys one share at a series' first close and never sells."""
     numbered = with_row_number(bars, keys)
     return account_ledger(numbered.withColumn("positions", (row_number_col() == 1).cast("int")), capital, keys)
+
+
+def full_investment_ledger(orders: DataFrame, capital: float = DEFAULT_CAPITAL, keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
+    """The ledger of an account that puts all its money into the series at every buy and takes all of it out at the sell.
+
+    It earns the change of the close while a trade runs and nothing otherwise, nor
+    after a zero close.  Trades are those of ``round_trip_trades``, an open one included.
+    """
+    change = F.try_divide("close", F.lag("close").over(series_window(keys))) - F.lit(1.0)
+    returns = F.when(in_trade(keys), F.coalesce(change, F.lit(0.0))).otherwise(F.lit(0.0))
+    account = drawdown(orders.withColumn("returns", returns), keys)
+    return account.withColumn("total_value", F.lit(float(capital)) * F.col("growth"))

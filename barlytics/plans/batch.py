@@ -41,6 +41,14 @@ def _run_ledgers(
     return run_backtest(signals, "initial_capital", RUN_KEYS)
 
 
+def distinct_requests(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One request for each set of equal parameters, under its smallest id, and every ``run_id`` with its ``first_run_id``."""
+    first = runs.groupBy(*RUN_PARAMETERS).agg(F.min("run_id").alias("first_run_id"))
+    equal = [runs[c].eqNullSafe(first[c]) for c in RUN_PARAMETERS]
+    members = runs.join(first, reduce(Column.__and__, equal)).select(runs["run_id"], "first_run_id")
+    return first.withColumnRenamed("first_run_id", "run_id"), members
+
+
 def run_backtests(
     runs: DataFrame,
     bars: DataFrame,
@@ -51,10 +59,8 @@ def run_backtests(
 
     Requests of equal parameters are computed once, under the first one's id.
     """
-    first = runs.groupBy(*RUN_PARAMETERS).agg(F.min("run_id").alias("first_run_id"))
-    metrics = _run_ledgers(first.withColumnRenamed("first_run_id", "run_id"), bars, headlines, replies)[1]
-    equal = [runs[c].eqNullSafe(first[c]) for c in RUN_PARAMETERS]
-    members = runs.join(first, reduce(Column.__and__, equal)).select(runs["run_id"], "first_run_id")
+    first, members = distinct_requests(runs)
+    metrics = _run_ledgers(first, bars, headlines, replies)[1]
     return members.join(metrics.withColumnRenamed("run_id", "first_run_id"), "first_run_id").drop("first_run_id")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,17 +75,18 @@ def winning_version() -> Column:
     )
 
 
-def latest_versions(valid: DataFrame) -> DataFrame:
-    """One bar per (ticker, date) from valid feed rows, by ``winning_version``.
+def latest_versions(valid: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+    """One bar per (ticker, date) from valid feed rows, by ``winning_version``,
+    with the winning row's ``lineage`` columns.
 
     A grouped ``max_by`` combines partially before the shuffle, so a key
     re-delivered many times (the hot ticker's overlapping windows) shrinks
     map-side instead of landing whole in one task.
     """
-    values = F.struct(*[F.col(c) for c in VALUES])
+    values = F.struct(*VALUES, *lineage)
     return (
         valid.groupBy("ticker", "date")
         .agg(F.max_by(values, winning_version()).alias("_v"))
-        .select("ticker", "date", *[F.col(f"_v.{c}").alias(c) for c in VALUES])
-        .select(*BAR_COLUMNS)
+        .select("ticker", "date", "_v.*")
+        .select(*BAR_COLUMNS, *lineage)
     )

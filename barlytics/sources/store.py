@@ -8,6 +8,8 @@ segment appended to its own folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +46,14 @@ class BarStore:
         )
 
 
-def append_prices(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Bars a load appends: one winning version per key absent from ``stored``.
+def append_prices(candidates: DataFrame, stored: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+    """Bars a load appends: one winning version per key absent from ``stored``, with its ``lineage`` columns.
 
     ``candidates`` are valid feed rows (with ``batch_id`` and ``landed_at``).
     The anti join reuses the grouping's partitioning on (ticker, date), so
     only the stored side shuffles.
     """
-    winners = latest_versions(candidates)
+    winners = latest_versions(candidates, lineage)
     return winners.join(stored.select(*KEYS), KEYS, "left_anti")
 
 
