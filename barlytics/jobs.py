@@ -24,7 +24,7 @@ from barlytics.operators.metrics import performance_summary as summarize
 from barlytics.operators.runs import duplicate_runs as find_duplicate_runs
 from barlytics.operators.runs import validate_runs as check_runs
 from barlytics.operators.sentiment import classify_from_replies, classify_with_model
-from barlytics.plans import account, batch, news_outcomes, pending_news, report_check, report_text, strategy, sweep
+from barlytics.plans import account, batch, news_outcomes, overfitting, pending_news, report_check, report_text, strategy, sweep
 from barlytics.schemas import BAR_COLUMNS, METRIC_COLUMNS
 from barlytics.session import new_work_dir, write_once
 from barlytics.sources import feed as feed_source
@@ -690,3 +690,8 @@ def split_rebased_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_sentiment_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline texts that still need a label for the default signals or a submitted backtest, each once."""
     return pending_news.pending_headlines(read_table(spark, data_dir, "backtest_runs"), _bars(spark, data_dir), *_news(spark, data_dir))
+
+
+def sweep_overfitting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each ticker's best window pair also does well on periods not used to choose it."""
+    return overfitting.sweep_overfitting(_bars(spark, data_dir), *_news(spark, data_dir))
