@@ -136,7 +136,7 @@ def generate_signals(
         ).checkpoint(eager=True)
         labels = classify_with_model(sentiment_candidates(with_news), classifier)
         labelled = with_news.join(
-            broadcast_bounded(labels, F.length("text") + F.lit(16), MAX_HEADLINE_BYTES),
+            broadcast_bounded(labels, F.octet_length("text") + F.lit(16), MAX_HEADLINE_BYTES),
             with_news["headline"] == labels["text"],
             "left",
         ).drop("text")
