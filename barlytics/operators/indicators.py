@@ -143,13 +143,16 @@ def wilder_smooth_many(
     first_row: int = 2,
     keys: Sequence[str] = SERIES_KEYS,
     order: str = "date",
+    known: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Wilder's recursive smoothing of several columns, as window sums.
 
     ``columns`` maps an input column to its output column.  Inputs start on
     row ``first_row``; the output is NULL before row ``first_row + length - 1``,
     where it is the mean of the first ``length`` inputs, and afterwards
-    ``s[t] = (s[t-1] * (length - 1) + x[t]) / length``.
+    ``s[t] = (s[t-1] * (length - 1) + x[t]) / length``.  To go on from an earlier
+    result, ``known`` maps output columns to columns whose value on that row
+    replaces the mean.
 
     A window cannot read its own output, so the recurrence is written in
     closed form: ``s[t] = sum_k b**(t-k) * u[k]`` with ``b = (length-1)/length``,
@@ -168,6 +171,7 @@ def wilder_smooth_many(
             df = df.withColumn(target, F.when(rn >= seed_row, F.col(source)))
         return df
 
+    known = known or {}
     decay = (length - 1) / length
     block = wilder_block(length)
     offset = (rn - 1) % block
@@ -176,7 +180,7 @@ def wilder_smooth_many(
     in_block = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     growth = F.pow(F.lit(decay), F.col("_off"))
     weighted = [
-        F.when(rn == seed_row, F.avg(F.col(source)).over(seed_frame))
+        F.when(rn == seed_row, F.col(known[target]) if target in known else F.avg(F.col(source)).over(seed_frame))
         .when(rn > seed_row, F.col(source) / F.lit(float(length)))
         .alias(f"_u_{target}")
         for source, target in columns.items()
@@ -221,6 +225,8 @@ def adx(
     keys: Sequence[str] = SERIES_KEYS,
     order: str = "date",
     output: str = "adx",
+    known_row: int | None = None,
+    keep_smoothed: bool = False,
 ) -> DataFrame:
     """Average Directional Index after Wilder (1978).
 
@@ -229,12 +235,20 @@ def adx(
     same smoothing of ``dx``, defined from row ``2 * length``.  Values lie in
     0-100.  Without movement both smoothed values shrink alike and ``dx``
     stays; it is carried on where they have shrunk to 0.
+
+    ``keep_smoothed`` keeps the smoothed movements as ``plus_smoothed`` and
+    ``minus_smoothed``.  A series goes on from them where ``known_row`` is the row
+    that has both and the index, in columns named ``known_`` and their names.
     """
     df = directional_movement(df, keys, order)
-    df = wilder_smooth_many(df, {"plus_dm": "_sp", "minus_dm": "_sm"}, length, 2, keys, order)
+    known = {"_sp": "known_plus_smoothed", "_sm": "known_minus_smoothed", output: "known_adx"} if known_row else {}
+    first, first_dx = (known_row - length + 1, known_row - length + 1) if known_row else (2, length + 1)
+    df = wilder_smooth_many(df, {"plus_dm": "_sp", "minus_dm": "_sm"}, length, first, keys, order, known)
     total = F.col("_sp") + F.col("_sm")
     moving = F.when(total > 0, F.lit(100.0) * F.abs(F.col("_sp") - F.col("_sm")) / total)
     dx = F.coalesce(F.last(moving, ignorenulls=True).over(running_window(keys, order)), F.lit(0.0))
     df = df.withColumn("_dx", dx).withColumn("_dx", F.when(F.col("_sp").isNotNull(), F.col("_dx")))
-    df = wilder_smooth_many(df, {"_dx": output}, length, length + 1, keys, order)
-    return df.drop("tr", "plus_dm", "minus_dm", "_sp", "_sm", "_dx")
+    df = wilder_smooth_many(df, {"_dx": output}, length, first_dx, keys, order, known)
+    if keep_smoothed:
+        df = df.withColumns({"plus_smoothed": F.col("_sp"), "minus_smoothed": F.col("_sm")})
+    return df.drop(*known.values(), "tr", "plus_dm", "minus_dm", "_sp", "_sm", "_dx")

@@ -13,13 +13,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from barlytics.functions.sentiment import normalize_sentiment
 from barlytics.operators.sentiment import reply_rank
 from barlytics.plans import batch
-from barlytics.plans.strategy import generate_signals
-from barlytics.schemas import BACKTEST_RUNS, METRIC_COLUMNS
+from barlytics.plans.continuation import can_go_on, continued_signals, whole_signals
+from barlytics.plans.strategy import headline_labels
+from barlytics.schemas import BACKTEST_RUNS, BAR_COLUMNS, METRIC_COLUMNS
 from barlytics.sources.feed import valid_feed_bars
 from barlytics.sources.reports import build_reports
 from barlytics.sources.store import latest_dates
@@ -98,53 +99,48 @@ def read_sentiment_labels(table: EpochTable) -> DataFrame:
 
 # ---------------------------------------------------------------- crossover alerts
 
-ALERT_SCHEMA = StructType(
-    [StructField("ticker", StringType(), True), StructField("date", DateType(), True),
-     StructField("positions", IntegerType(), True), StructField("close", DoubleType(), True)]
-)
-TOUCHED_SCHEMA = StructType([StructField("ticker", StringType(), True)])
-
-
-def strategy_alerts(bars: DataFrame, headlines: DataFrame, replies: DataFrame) -> DataFrame:
-    """Buy and sell orders of the default strategy on ``bars`` (whole series)."""
-    signals = generate_signals(bars, headlines=headlines, replies=replies)
-    return signals.where(F.col("positions").isin(1, -1)).select("ticker", "date", "positions", "close")
-
-
-def start_crossover_alerts(deliveries: DataFrame, store: UpsertBarStore, alerts: EpochTable, touched: EpochTable,
+def start_crossover_alerts(deliveries: DataFrame, store: UpsertBarStore, progress: EpochTable,
                            headlines: DataFrame, replies: DataFrame, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Load each micro-batch into ``store``, then recompute the alerts of the tickers
-    it touched over their whole updated series (a late bar can change later orders).
+    """Load each micro-batch into ``store``, then bring its tickers' orders up to date.
 
-    Epoch -1 holds the alerts of the initial store; it must be written by
-    ``seed_crossover_alerts`` before the first start.
+    A ticker whose new bars all follow its last one goes on from its latest rows,
+    kept in ``progress``.  A late or revised bar can change later orders, so
+    such a ticker is computed anew from the store, which is read only then.
+    ``seed_crossover_alerts`` must have written epoch -1 before the first start.
     """
 
     def handle(batch_df: DataFrame, epoch: int) -> None:
         batch_df.persist()
-        fresh = store.upsert(batch_df, epoch)
-        tickers = fresh.select("ticker").distinct()
-        touched.write(tickers, epoch)
-        changed = store.read().join(tickers, "ticker", "left_semi")
-        alerts.write(strategy_alerts(changed, headlines, replies), epoch)
+        store.upsert(batch_df, epoch)
+        fresh = store.versions.read().where(F.col("epoch") == epoch).select(*BAR_COLUMNS)
+        before = progress.read().where((F.col("epoch") == epoch - 1) & F.col("recent")).drop("epoch")
+        news = headline_labels(headlines, replies, with_text=False)
+        going_on = can_go_on(fresh, before).persist()
+        rows = continued_signals(before.join(going_on.where("goes_on"), "ticker", "left_semi"),
+                                 fresh.join(going_on.where("goes_on"), "ticker", "left_semi"), news)
+        late = going_on.where(~F.col("goes_on"))
+        if not late.isEmpty():
+            rows = rows.unionByName(whole_signals(store.read().join(late, "ticker", "left_semi"), news))
+        untouched = before.join(going_on, "ticker", "left_anti").withColumns({"positions": F.lit(0), "restarted": F.lit(False)})
+        progress.write(rows.unionByName(untouched), epoch)
+        going_on.unpersist()
         batch_df.unpersist()
 
     return _start(deliveries, handle, checkpoint, available_now=available_now)
 
 
-def seed_crossover_alerts(store: UpsertBarStore, alerts: EpochTable, touched: EpochTable,
-                          headlines: DataFrame, replies: DataFrame) -> None:
-    """Alerts of the initial store, as epoch -1 (safe to repeat)."""
-    base = store.base()
-    touched.write(base.select("ticker").distinct(), -1)
-    alerts.write(strategy_alerts(base, headlines, replies), -1)
+def seed_crossover_alerts(store: UpsertBarStore, progress: EpochTable, headlines: DataFrame, replies: DataFrame) -> None:
+    """Orders and latest rows of the initial store, as epoch -1 (safe to repeat)."""
+    progress.write(whole_signals(store.base(), headline_labels(headlines, replies, with_text=False)), -1)
 
 
-def read_crossover_alerts(alerts: EpochTable, touched: EpochTable) -> DataFrame:
-    """For each ticker, the alerts of the last epoch that recomputed it."""
-    last = touched.read().groupBy("ticker").agg(F.max("epoch").alias("epoch"))
-    return alerts.read().join(last, ["ticker", "epoch"]).select("ticker", "date", "positions", "close")
+def read_crossover_alerts(progress: EpochTable) -> DataFrame:
+    """Each ticker's orders since it was last computed anew."""
+    rows = progress.read()
+    last = rows.where("restarted").groupBy("ticker").agg(F.max("epoch").alias("_since"))
+    orders = rows.where(F.col("positions").isin(1, -1)).join(last, "ticker").where(F.col("epoch") >= F.col("_since"))
+    return orders.select("ticker", "date", "positions", "close")
 
 
 # ---------------------------------------------------------------- run reports
