@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.functions.dates import parse_bar_date
+from barlytics.functions.headline_tone import headline_tone
 from barlytics.functions.sentiment import normalize_sentiment as normalize_reply
 from barlytics.operators import indicators, ledger, signals
 from barlytics.operators.lookups import attach_company_name as lookup_company_name
 from barlytics.operators.metrics import performance_summary as summarize
 from barlytics.operators.runs import duplicate_runs as find_duplicate_runs
 from barlytics.operators.runs import validate_runs as check_runs
-from barlytics.operators.sentiment import classify_from_replies, classify_with_model
+from barlytics.operators.sentiment import Classifier, classify_from_replies, classify_with_model
 from barlytics.plans import account, batch, news_outcomes, overfitting, pending_news, report_check, report_text, strategy, sweep
 from barlytics.schemas import BAR_COLUMNS, METRIC_COLUMNS
 from barlytics.session import new_work_dir, write_once
@@ -32,6 +33,7 @@ from barlytics.sources import gaps as gap_source
 from barlytics.sources import reports as report_source
 from barlytics.sources import requests as request_source
 from barlytics.sources import spellings, splits
+from barlytics.sources.answers import AnswerTable
 from barlytics.sources import store as store_source
 from barlytics.sources.tables import read_table, table_path
 
@@ -277,14 +279,16 @@ def attach_company_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_company_name(tickers, read_table(spark, data_dir, "companies")).select("ticker", "company_name")
 
 
-def sentiment_model_scoring(spark: SparkSession, data_dir: str, classifier=None) -> DataFrame:
-    """Label each distinct headline text with a caller-supplied model.
+def sentiment_model_scoring(spark: SparkSession, data_dir: str, classifier: Classifier = headline_tone,
+                            answers_dir: str | None = None) -> DataFrame:
+    """Label each distinct headline text with a caller-supplied model, by default a word list.
 
-    Without a model (no credentials) every label is Neutral, as the
-    strategy's news veto then does nothing.
+    Answers are kept in ``answers_dir`` (default: a new folder).  A later run
+    with the same folder asks the model only about new texts.
     """
     heads = read_table(spark, data_dir, "headlines")
-    return classify_with_model(heads, classifier).withColumnRenamed("text", "headline")
+    answers = AnswerTable(spark, answers_dir or new_work_dir(spark, "answers"))
+    return classify_with_model(heads, classifier, answers=answers).withColumnRenamed("text", "headline")
 
 
 # ---------------------------------------------------------------- ledger under plain orders

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.sentiment import NEUTRAL, normalize_sentiment
 from barlytics.session import checkpoint_root
+from barlytics.sources.answers import ANSWERS, AnswerTable
 
 _EPOCH_MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', replied_at)"
 
@@ -54,7 +55,8 @@ def classify_from_replies(headlines: DataFrame, replies: DataFrame, keep_reply:
 Classifier = Callable[[pd.Series], pd.Series]
 
 
-def classify_with_model(texts: DataFrame, classifier: Classifier | None = None, column: str = "headline") -> DataFrame:
+def classify_with_model(texts: DataFrame, classifier: Classifier | None = None, column: str = "headline",
+                        answers: AnswerTable | None = None) -> DataFrame:
     """Label the distinct values of ``column`` with a caller-supplied model.
 
     ``classifier`` maps a pandas Series of texts to a Series of raw answers;
@@ -62,26 +64,31 @@ def classify_with_model(texts: DataFrame, classifier: Classifier | None = None,
     distinct text.  Where a batch raises, its texts are tried one by one; a
     text that still raises, or a NULL answer, gives Neutral.
     With no classifier every label is Neutral and no Python worker starts.
-    The labels are checkpointed so a retried task cannot change them.
+    With ``answers`` the model sees only texts that this table lacks, and its
+    answers are added there.  Otherwise they are checkpointed.  Either way a
+    retried task cannot change a label.
     """
     distinct = texts.select(F.col(column).alias("text")).where(F.col("text").isNotNull()).distinct()
     if classifier is None:
         return distinct.select("text", F.lit(NEUTRAL).alias("label"))
 
-    def answers(texts: pd.Series) -> pd.Series:
+    def ask(texts: pd.Series) -> pd.Series:
         try:
             return pd.Series(classifier(texts), index=texts.index, dtype="object")
         except Exception:
             if len(texts) == 1:
                 return pd.Series([None], index=texts.index, dtype="object")
-            return pd.concat([answers(texts.iloc[i : i + 1]) for i in range(len(texts))])
+            return pd.concat([ask(texts.iloc[i : i + 1]) for i in range(len(texts))])
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield pd.DataFrame({"text": batch["text"], "answer": answers(batch["text"])})
+                yield pd.DataFrame({"text": batch["text"], "answer": ask(batch["text"])})
 
-    raw = distinct.mapInPandas(score, "text string, answer string")
-    labels = raw.select("text", normalize_sentiment(F.col("answer")).alias("label"))
+    label = normalize_sentiment(F.col("answer")).alias("label")
+    if answers is not None:
+        answers.add(answers.unanswered(distinct).mapInPandas(score, ANSWERS))
+        return distinct.join(answers.read(), "text", "left").select("text", label)
+    labels = distinct.mapInPandas(score, ANSWERS).select("text", label)
     checkpoint_root(texts.sparkSession)
     return labels.checkpoint(eager=True)

@@ -33,6 +33,7 @@ from barlytics.operators.signals import (
     sentiment_veto,
 )
 from barlytics.session import checkpoint_root
+from barlytics.sources.answers import AnswerTable
 
 SIGNAL_COLUMNS = ["date", "close", "short_mavg", "long_mavg", "adx", "signal", "positions", "headline"]
 MAX_HEADLINE_BYTES = 64 << 20
@@ -55,7 +56,6 @@ def headline_labels(
     return news if with_text else news.drop("headline", "reply")
 
 
-
 def indicator_signals(
     bars: DataFrame,
     short_window: int | str = DEFAULT_SHORT,
@@ -107,6 +107,7 @@ def generate_signals(
     by_ticker: bool = False,
     keep_internal: bool = False,
     with_text: bool = True,
+    answers: AnswerTable | None = None,
 ) -> DataFrame:
     """The strategy's signals: averages, ADX, signal, orders, gate, then news veto.
 
@@ -114,7 +115,8 @@ def generate_signals(
     leaves ``headline`` NULL (for backtests that need only the labels), which
     keeps the broadcast news table fixed-width.  Labels come from
     landed classifier ``replies`` or from a caller's ``classifier`` (applied
-    once to each distinct candidate headline); with neither, every label is
+    once to each distinct candidate headline, or only to those that ``answers``
+    lacks); with neither, every label is
     Neutral and nothing is vetoed.  Raises ``ValueError`` when OHLC columns
     are missing or a literal short window is not below the long one.
     """
@@ -134,7 +136,7 @@ def generate_signals(
         with_news = attach_news(
             gated, news.withColumn("reply", F.lit(None).cast("string")), by_ticker
         ).checkpoint(eager=True)
-        labels = classify_with_model(sentiment_candidates(with_news), classifier)
+        labels = classify_with_model(sentiment_candidates(with_news), classifier, answers=answers)
         labelled = with_news.join(
             broadcast_bounded(labels, F.octet_length("text") + F.lit(16), MAX_HEADLINE_BYTES),
             with_news["headline"] == labels["text"],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -24,10 +25,10 @@ _METRIC_SCHEMA = ", ".join(f"{m} {'bigint' if m == 'total_trades' else 'double'}
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
 
 
-def build_reports(results: DataFrame) -> DataFrame:
+def build_reports(results: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Two JSON documents per finished run: its six parameters and ten metrics.
 
-    NULL values are written as ``null``, never omitted.
+    NULL values are written as ``null``, never omitted.  Columns in ``keep`` stay.
     """
     params = F.struct(
         "short_window",
@@ -43,6 +44,7 @@ def build_reports(results: DataFrame) -> DataFrame:
         "run_id",
         "ticker",
         "company_name",
+        *keep,
         F.to_json(params, opts).alias("strategy_params"),
         F.to_json(metrics, opts).alias("performance_metrics"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barlytics.operators.ranges import count_in_ranges, merge_ranges
@@ -44,6 +44,11 @@ def bars_in_ranges(
     return paired.select(*keep, *[c for c in BAR_COLUMNS if c != "ticker"])
 
 
+def overall_range(reqs: DataFrame, start: str = "start_date", end: str = "end_date") -> Row:
+    """First and last ticker, earliest start (``lo``) and latest end (``hi``) of all requests."""
+    return reqs.agg(F.min("ticker").alias("first"), F.max("ticker").alias("last"), F.min(start).alias("lo"), F.max(end).alias("hi")).first()
+
+
 def prune_to_requests(rows: DataFrame, reqs: DataFrame, start: str, end: str) -> DataFrame:
     """Restrict a scan to the requests' overall range of tickers and, where ``rows`` has them, dates.
 
@@ -51,7 +56,7 @@ def prune_to_requests(rows: DataFrame, reqs: DataFrame, start: str, end: str) ->
     scan and row groups outside them are skipped.  Each request's own range is
     left to what follows.
     """
-    bounds = reqs.agg(F.min("ticker").alias("first"), F.max("ticker").alias("last"), F.min(start).alias("lo"), F.max(end).alias("hi")).first()
+    bounds = overall_range(reqs, start, end)
     if bounds["first"] is None:
         return rows.where(F.lit(False))
     rows = rows.where(F.col("ticker").between(bounds["first"], bounds["last"]))
@@ -109,4 +114,5 @@ def sync_prices(requests: DataFrame, store: BarStore, feed: DataFrame) -> DataFr
     new = append_prices(valid_feed_bars(prune_to_requests(feed, tails, "fetch_start", "fetch_end")), before)
     wanted = (new["ticker"] == tails["ticker"]) & (new["date"] >= tails["fetch_start"]) & (new["date"] < tails["fetch_end"])
     store.append(new.join(tails, wanted, "left_semi"))
-    return scan_prices(requests, store.read())
+    asked = overall_range(requests)
+    return scan_prices(requests, store.read(asked["lo"], asked["hi"]))

@@ -9,14 +9,17 @@ segment appended to its own folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from barlytics.schemas import BAR_COLUMNS, BARS
 from barlytics.sources.feed import latest_versions, quarantine, valid_feed_bars
 
 KEYS = ["ticker", "date"]
+YEARLY_BARS = StructType([*BARS.fields, StructField("year", IntegerType(), True)])
 
 
 class BarStore:
@@ -27,23 +30,31 @@ class BarStore:
         self.base_paths = list(base_paths)
         self.append_dir = append_dir
         # An empty first segment makes the folder readable before any append.
-        spark.createDataFrame([], BARS).write.mode("append").parquet(append_dir)
-
-    def read(self) -> DataFrame:
-        appended = self.spark.read.schema(BARS).parquet(self.append_dir)
-        if not self.base_paths:
-            return appended
-        return self.spark.read.schema(BARS).parquet(*self.base_paths).unionByName(appended)
+        self.append(spark.createDataFrame([], BARS))
+
+    def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """All bars, or those of ``[start, end)``; of the appended ones, only the range's years are read."""
+        bars = self.spark.read.schema(YEARLY_BARS).parquet(self.append_dir)
+        if start is not None:
+            bars = bars.where(F.col("year") >= start.year)
+        if end is not None:
+            bars = bars.where(F.col("year") <= end.year)
+        bars = bars.drop("year")
+        if self.base_paths:
+            bars = self.spark.read.schema(BARS).parquet(*self.base_paths).unionByName(bars)
+        if start is not None:
+            bars = bars.where(F.col("date") >= F.lit(start))
+        return bars if end is None else bars.where(F.col("date") < F.lit(end))
 
     def append(self, new_bars: DataFrame) -> None:
         """Write new bars as a segment (the caller guarantees they are new keys).
 
-        Rows are sorted by (ticker, date) within each file, so Parquet row-group
-        statistics let later scans skip other tickers and dates.
+        Each year has a folder.  Rows are sorted by (ticker, date) within each file,
+        so Parquet row-group statistics let later scans skip other tickers and
+        dates.  Rebalancing gives a year few files, and splits years too big for one.
         """
-        new_bars.select(*BAR_COLUMNS).sortWithinPartitions("ticker", "date").write.mode("append").parquet(
-            self.append_dir
-        )
+        yearly = new_bars.select(*BAR_COLUMNS, F.year("date").alias("year")).hint("rebalance", "year")
+        yearly.sortWithinPartitions("year", "ticker", "date").write.mode("append").partitionBy("year").parquet(self.append_dir)
 
 
 def append_prices(candidates: DataFrame, stored: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:

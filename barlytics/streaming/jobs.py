@@ -166,8 +166,7 @@ def start_run_reports(submissions: DataFrame, bars: DataFrame, companies: DataFr
         batch_df.persist()
         done, bad = batch.batch_backtest_runs(batch_df, bars, companies, headlines, replies)
         rejected.write(bad, epoch)
-        encoded = build_reports(done).select("run_id", "strategy_params", "performance_metrics")
-        results.write(done.join(encoded, "run_id"), epoch)
+        results.write(build_reports(done, keep=METRIC_COLUMNS), epoch)
         batch_df.unpersist()
 
     return _start(submissions, handle, checkpoint, available_now=available_now)

@@ -168,3 +168,17 @@ def test_load_sets_rejected_rows_aside(spark, odd_dir):
     load_feed(store, spark.read.parquet(f"{odd_dir}/price_feed.parquet"), folder)
     assert spark.read.parquet(folder).count() == kept.count()
     assert set(r.reason for r in kept.select("reason").distinct().collect()) <= {"bad_date", "missing_price", "missing_volume"}
+
+
+def test_scan_of_one_year_reads_one_folder(spark):
+    store = BarStore(spark, new_work_dir(spark, "yearly"))
+    assert store.read().count() == 0
+    days = [dt.date(year, month, 1) for year in (2020, 2021, 2022) for month in range(1, 13)]
+    store.append(_bars(spark, "T", days))
+    store.append(_bars(spark, "U", days[:1]))
+    assert store.read().count() == 37 and store.read().columns == [c.split()[0] for c in BARS.split(", ")]
+    year = store.read(dt.date(2021, 1, 1), dt.date(2021, 12, 31))
+    assert sorted(r.date for r in year.collect()) == days[12:24]
+    plan = year._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+    assert sorted(r.date for r in store.read(end=dt.date(2020, 3, 1)).collect()) == [days[0], days[0], days[1]]

@@ -4,8 +4,11 @@ import hashlib
 
 import pandas as pd
 
+from barlytics.functions.headline_tone import headline_tone
 from barlytics.operators.sentiment import classify_with_model
 from barlytics.plans.strategy import generate_signals
+from barlytics.session import new_work_dir
+from barlytics.sources.answers import AnswerTable
 from helpers import BAR_SCHEMA, series_frame
 
 # Raw answers of a stand-in model, chosen by a hash of the text; made up for the test.
@@ -41,6 +44,31 @@ def test_model_labels_distinct_texts(spark):
     assert {r.label for r in classify_with_model(df, None).collect()} == {"Neutral"}
 
 
+def test_second_run_asks_only_about_new_texts(spark):
+    answers = AnswerTable(spark, new_work_dir(spark, "answers"))
+    asked = spark.sparkContext.accumulator(0)
+
+    def model(texts: pd.Series) -> pd.Series:
+        asked.add(len(texts))
+        return texts.map(lambda t: None if t == "fails" else "Negative")
+
+    def run(*texts):
+        df = spark.createDataFrame([(t,) for t in texts], "headline string")
+        return {r.text: r.label for r in classify_with_model(df, model, answers=answers).collect()}
+
+    assert run("a", "b", "a", "fails", None) == {"a": "Negative", "b": "Negative", "fails": "Neutral"}
+    assert asked.value == 3
+    assert run("a", "c", "fails", "A") == {"a": "Negative", "c": "Negative", "fails": "Neutral", "A": "Negative"}
+    assert asked.value == 6  # "c", "A" and once more the text whose call failed
+    assert run("a", "b") == {"a": "Negative", "b": "Negative"} and asked.value == 6
+
+
+def test_headline_tone():
+    # Headlines made up for the test.
+    texts = pd.Series(["Maker WINS record order", "Plant shutdown, maker warns", "Maker wins order, cuts jobs", "Slideshow", ""])
+    assert headline_tone(texts).tolist() == ["Positive", "Negative", "Neutral", "Neutral", "Neutral"]
+
+
 def test_model_veto_cancels_only_negative_buys(spark):
     closes = [10, 10, 10, 12, 14, 13, 9, 8, 11, 15, 16, 18, 17, 16]
     bars = spark.createDataFrame(series_frame(closes), BAR_SCHEMA)
