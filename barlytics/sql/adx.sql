@@ -1,71 +1,3 @@
-WITH RECURSIVE base AS (
-  SELECT ticker, date, high, low, close,
-         row_number() OVER w AS rn,
-         lag(high) OVER w AS ph, lag(low) OVER w AS pl, lag(close) OVER w AS pc,
-         CAST(close * 1152921504606846976.0 AS HUGEINT) AS k
-  FROM stock_prices
-  WINDOW w AS (PARTITION BY ticker ORDER BY date)
-), dm AS (
-  SELECT ticker, rn,
-         CASE WHEN pc IS NOT NULL THEN
-           CASE WHEN round(high - ph, 6) > round(pl - low, 6) AND round(high - ph, 6) > 0 THEN high - ph ELSE 0.0 END
-         END AS pdm,
-         CASE WHEN pc IS NOT NULL THEN
-           CASE WHEN round(pl - low, 6) > round(high - ph, 6) AND round(pl - low, 6) > 0 THEN pl - low ELSE 0.0 END
-         END AS mdm
-  FROM base
-), dm_seeded AS (
-  SELECT *, avg(pdm) OVER s AS pdm0, avg(mdm) OVER s AS mdm0
-  FROM dm WINDOW s AS (PARTITION BY ticker ORDER BY rn ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
-), dm_smooth(ticker, rn, sp, sm) AS (
-  SELECT ticker, rn, pdm0, mdm0 FROM dm_seeded WHERE rn = 15
-  UNION ALL
-  SELECT n.ticker, n.rn, (p.sp * 13 + n.pdm) / 14, (p.sm * 13 + n.mdm) / 14
-  FROM dm_smooth p JOIN dm_seeded n ON n.ticker = p.ticker AND n.rn = p.rn + 1
-), dx AS (
-  SELECT ticker, rn, CASE WHEN sp + sm = 0 THEN 0.0 ELSE 100 * abs(sp - sm) / (sp + sm) END AS dx FROM dm_smooth
-), dx_seeded AS (
-  SELECT *, avg(dx) OVER (PARTITION BY ticker ORDER BY rn ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS dx0 FROM dx
-), adx_smooth(ticker, rn, adx) AS (
-  SELECT ticker, rn, dx0 FROM dx_seeded WHERE rn = 28
-  UNION ALL
-  SELECT n.ticker, n.rn, (p.adx * 13 + n.dx) / 14
-  FROM adx_smooth p JOIN dx_seeded n ON n.ticker = p.ticker AND n.rn = p.rn + 1
-), sums AS (
-  SELECT b.*, a.adx,
-         sum(k) OVER (PARTITION BY b.ticker ORDER BY b.date ROWS BETWEEN 39 PRECEDING AND CURRENT ROW) AS s_short,
-         sum(k) OVER (PARTITION BY b.ticker ORDER BY b.date ROWS BETWEEN 99 PRECEDING AND CURRENT ROW) AS s_long,
-         avg(close) OVER (PARTITION BY b.ticker ORDER BY b.date ROWS BETWEEN 39 PRECEDING AND CURRENT ROW) AS short_mavg,
-         avg(close) OVER (PARTITION BY b.ticker ORDER BY b.date ROWS BETWEEN 99 PRECEDING AND CURRENT ROW) AS long_mavg
-  FROM base b LEFT JOIN adx_smooth a ON a.ticker = b.ticker AND a.rn = b.rn
-), signals AS (
-  SELECT ticker, date, close, rn, adx, short_mavg, long_mavg,
-         CAST(CASE WHEN rn > 40 AND s_short * least(rn, 100) > s_long * least(rn, 40) THEN 1 ELSE 0 END AS INTEGER) AS signal
-  FROM sums
-), crossed AS (
-  SELECT *, CAST(signal - lag(signal) OVER (PARTITION BY ticker ORDER BY date) AS INTEGER) AS crossover_positions
-  FROM signals
-), gated AS (
-  SELECT *, CASE WHEN adx < 25 THEN 0 ELSE crossover_positions END AS gated_positions FROM crossed
-), ranked_replies AS (
-  SELECT headline_id, reply,
-         row_number() OVER (PARTITION BY headline_id ORDER BY attempt DESC, replied_at DESC, reply ASC NULLS LAST) AS rk
-  FROM sentiment_replies
-), chosen AS (
-  SELECT headline_id, reply, regexp_replace(reply, '^[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS s FROM ranked_replies WHERE rk = 1
-), labels AS (
-  SELECT h.headline_id, c.reply,
-         CASE WHEN upper(substr(c.s, 1, 1)) || lower(substr(c.s, 2)) IN ('Positive', 'Negative', 'Neutral')
-              THEN upper(substr(c.s, 1, 1)) || lower(substr(c.s, 2)) ELSE 'Neutral' END AS label
-  FROM headlines h LEFT JOIN chosen c ON c.headline_id = h.headline_id
-), daily AS (
-  SELECT d.news_date, d.headline_id, h.headline, l.label, l.reply
-  FROM (SELECT news_date, min(headline_id) AS headline_id FROM headlines GROUP BY news_date) d
-  JOIN headlines h ON h.headline_id = d.headline_id
-  LEFT JOIN labels l ON l.headline_id = d.headline_id
-), orders AS (
-  SELECT g.*, d.headline_id, d.headline, d.label, d.reply,
-         CAST(CASE WHEN g.gated_positions = 1 AND d.label = 'Negative' THEN 0 ELSE g.gated_positions END AS INTEGER) AS positions
-  FROM gated g LEFT JOIN daily d ON d.news_date = g.date
-)
+WITH RECURSIVE
+@strategy_orders
 SELECT ticker, date, adx FROM orders

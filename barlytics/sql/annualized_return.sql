@@ -1,81 +1,6 @@
-WITH units AS (
-  SELECT ticker, date, close,
-         row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn,
-         CAST(close * 1152921504606846976.0 AS HUGEINT) AS k
-  FROM stock_prices
-), sums AS (
-  SELECT *,
-         sum(k) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 39 PRECEDING AND CURRENT ROW) AS s_short,
-         sum(k) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 99 PRECEDING AND CURRENT ROW) AS s_long
-  FROM units
-), signals AS (
-  SELECT ticker, date, close, rn,
-         CAST(CASE WHEN rn > 40 AND s_short * least(rn, 100) > s_long * least(rn, 40) THEN 1 ELSE 0 END AS INTEGER) AS signal
-  FROM sums
-), orders AS (
-  SELECT *, CAST(signal - lag(signal) OVER (PARTITION BY ticker ORDER BY date) AS INTEGER) AS positions
-  FROM signals
-), ledger AS (
-  SELECT *,
-         CASE WHEN NOT (rn = 1 AND positions IS NULL)
-              THEN 100000.0 - sum(coalesce(positions, 0) * close) OVER run END AS cash,
-         CASE WHEN NOT (rn = 1 AND positions IS NULL)
-              THEN CAST(sum(coalesce(positions, 0)) OVER run AS BIGINT) END AS shares
-  FROM orders
-  WINDOW run AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-), equity AS (
-  SELECT *, shares * close AS holdings_value, cash + shares * close AS total_value FROM ledger
-), with_returns AS (
-  SELECT *,
-         coalesce(total_value / nullif(lag(total_value) OVER (PARTITION BY ticker ORDER BY date), 0) - 1, 0.0) AS returns
-  FROM equity
-), grown AS (
-  SELECT *, product(1 + returns) OVER (PARTITION BY ticker ORDER BY date
-                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS growth
-  FROM with_returns
-), drawn AS (
-  SELECT *, max(growth) OVER (PARTITION BY ticker ORDER BY date
-                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
-  FROM grown
-), dd AS (
-  SELECT *, (growth - peak) / peak AS drawdown FROM drawn
-), kept AS (
-  SELECT ticker, date, close, positions FROM orders
-  WHERE positions IN (1, -1) AND NOT (positions = 1 AND close = 0)
-), alternating AS (
-  SELECT * FROM (
-    SELECT *, lag(positions, 1, -1) OVER (PARTITION BY ticker ORDER BY date) AS previous FROM kept
-  ) WHERE positions <> previous
-), paired AS (
-  SELECT ticker, positions, date AS entry_date, close AS entry_price,
-         lead(date) OVER (PARTITION BY ticker ORDER BY date) AS exit_date,
-         lead(close) OVER (PARTITION BY ticker ORDER BY date) AS exit_price
-  FROM alternating
-), trades AS (
-  SELECT ticker, entry_date, exit_date, entry_price, exit_price,
-         (exit_price - entry_price) / entry_price AS trade_return
-  FROM paired WHERE positions = 1 AND exit_date IS NOT NULL
-), series AS (
-  SELECT ticker, 100000.0 AS initial_capital, arg_max_null(total_value, date) AS final_portfolio_value,
-         avg(returns) * 252 AS annualized_return, stddev_samp(returns) * sqrt(252) AS annualized_std_dev,
-         min(drawdown) * 100 AS max_drawdown_pct
-  FROM dd GROUP BY ticker
-), trade_stats AS (
-  SELECT ticker, count(*) AS n, count(*) FILTER (WHERE trade_return > 0) AS wins,
-         avg(trade_return) FILTER (WHERE trade_return > 0) AS avg_win,
-         avg(trade_return) FILTER (WHERE trade_return < 0) AS avg_loss
-  FROM trades GROUP BY ticker
-), summary AS (
-  SELECT s.ticker, s.initial_capital, s.final_portfolio_value,
-         (s.final_portfolio_value / s.initial_capital - 1) * 100 AS total_return_pct,
-         s.annualized_return, s.annualized_std_dev,
-         CASE WHEN s.annualized_std_dev = 0 THEN 0.0 ELSE s.annualized_return / s.annualized_std_dev END AS sharpe_ratio,
-         s.max_drawdown_pct,
-         CAST(coalesce(t.n, 0) AS BIGINT) AS total_trades,
-         CASE WHEN coalesce(t.n, 0) = 0 THEN 0.0 ELSE CAST(t.wins AS DOUBLE) / t.n * 100 END AS win_rate_pct,
-         CASE WHEN coalesce(t.n, 0) = 0 THEN 0.0
-              WHEN t.avg_loss IS NULL THEN CAST('inf' AS DOUBLE)
-              ELSE coalesce(t.avg_win, 0.0) / abs(t.avg_loss) END AS profit_loss_ratio
-  FROM series s LEFT JOIN trade_stats t ON t.ticker = s.ticker
-)
+WITH
+@plain_orders,
+@ledger,
+@trades,
+@summary
 SELECT ticker, annualized_return FROM summary

@@ -1,43 +1,4 @@
-WITH units AS (
-  SELECT ticker, date, close,
-         row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn,
-         CAST(close * 1152921504606846976.0 AS HUGEINT) AS k
-  FROM stock_prices
-), sums AS (
-  SELECT *,
-         sum(k) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 39 PRECEDING AND CURRENT ROW) AS s_short,
-         sum(k) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 99 PRECEDING AND CURRENT ROW) AS s_long
-  FROM units
-), signals AS (
-  SELECT ticker, date, close, rn,
-         CAST(CASE WHEN rn > 40 AND s_short * least(rn, 100) > s_long * least(rn, 40) THEN 1 ELSE 0 END AS INTEGER) AS signal
-  FROM sums
-), orders AS (
-  SELECT *, CAST(signal - lag(signal) OVER (PARTITION BY ticker ORDER BY date) AS INTEGER) AS positions
-  FROM signals
-), ledger AS (
-  SELECT *,
-         CASE WHEN NOT (rn = 1 AND positions IS NULL)
-              THEN 100000.0 - sum(coalesce(positions, 0) * close) OVER run END AS cash,
-         CASE WHEN NOT (rn = 1 AND positions IS NULL)
-              THEN CAST(sum(coalesce(positions, 0)) OVER run AS BIGINT) END AS shares
-  FROM orders
-  WINDOW run AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-), equity AS (
-  SELECT *, shares * close AS holdings_value, cash + shares * close AS total_value FROM ledger
-), with_returns AS (
-  SELECT *,
-         coalesce(total_value / nullif(lag(total_value) OVER (PARTITION BY ticker ORDER BY date), 0) - 1, 0.0) AS returns
-  FROM equity
-), grown AS (
-  SELECT *, product(1 + returns) OVER (PARTITION BY ticker ORDER BY date
-                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS growth
-  FROM with_returns
-), drawn AS (
-  SELECT *, max(growth) OVER (PARTITION BY ticker ORDER BY date
-                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
-  FROM grown
-), dd AS (
-  SELECT *, (growth - peak) / peak AS drawdown FROM drawn
-)
+WITH
+@plain_orders,
+@ledger
 SELECT ticker, date, positions, close, cash FROM dd

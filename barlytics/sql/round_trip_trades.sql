@@ -1,35 +1,4 @@
-WITH units AS (
-  SELECT ticker, date, close,
-         row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn,
-         CAST(close * 1152921504606846976.0 AS HUGEINT) AS k
-  FROM stock_prices
-), sums AS (
-  SELECT *,
-         sum(k) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 39 PRECEDING AND CURRENT ROW) AS s_short,
-         sum(k) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 99 PRECEDING AND CURRENT ROW) AS s_long
-  FROM units
-), signals AS (
-  SELECT ticker, date, close, rn,
-         CAST(CASE WHEN rn > 40 AND s_short * least(rn, 100) > s_long * least(rn, 40) THEN 1 ELSE 0 END AS INTEGER) AS signal
-  FROM sums
-), orders AS (
-  SELECT *, CAST(signal - lag(signal) OVER (PARTITION BY ticker ORDER BY date) AS INTEGER) AS positions
-  FROM signals
-), kept AS (
-  SELECT ticker, date, close, positions FROM orders
-  WHERE positions IN (1, -1) AND NOT (positions = 1 AND close = 0)
-), alternating AS (
-  SELECT * FROM (
-    SELECT *, lag(positions, 1, -1) OVER (PARTITION BY ticker ORDER BY date) AS previous FROM kept
-  ) WHERE positions <> previous
-), paired AS (
-  SELECT ticker, positions, date AS entry_date, close AS entry_price,
-         lead(date) OVER (PARTITION BY ticker ORDER BY date) AS exit_date,
-         lead(close) OVER (PARTITION BY ticker ORDER BY date) AS exit_price
-  FROM alternating
-), trades AS (
-  SELECT ticker, entry_date, exit_date, entry_price, exit_price,
-         (exit_price - entry_price) / entry_price AS trade_return
-  FROM paired WHERE positions = 1 AND exit_date IS NOT NULL
-)
+WITH
+@plain_orders,
+@trades
 SELECT * FROM trades
