@@ -76,7 +76,8 @@ def linked_fingerprints(values: DataFrame, max_bits: int = 2) -> DataFrame:
     Count vectors at Manhattan distance two or less lie within one step of a
     common grid cell.  So every fingerprint goes to its own cell and the cells
     one step away, and pairs that meet are compared bit by bit.  The step
-    conditions let a pair meet in one or two cells only.
+    conditions let a pair meet in one or two cells only.  Both sides have 33 rows
+    per fingerprint, which size estimates miss, so the join never broadcasts one.
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
@@ -89,7 +90,7 @@ def linked_fingerprints(values: DataFrame, max_bits: int = 2) -> DataFrame:
     left_home, right_home = F.col("a.own") == F.col("a.cell"), F.col("b.own") == F.col("b.cell")
     once = F.when(F.col("a.own") == F.col("b.own"), left_home).otherwise(right_home | ~left_home)
     close = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_bits
-    pairs = a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.fingerprint") < F.col("b.fingerprint")) & once & close)
+    pairs = a.join(b.hint("merge"), (F.col("a.cell") == F.col("b.cell")) & (F.col("a.fingerprint") < F.col("b.fingerprint")) & once & close)
     return pairs.select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct()
 
 

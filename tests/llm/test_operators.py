@@ -9,7 +9,7 @@ from barlytics.llm.cap_filters import embedding_near_duplicates
 from barlytics.llm.components import connected_components
 from barlytics.llm.line_chunks import remove_repeated_passages
 from barlytics.llm.mixing import mix_sources
-from barlytics.llm.simhash import keep_one_of_each, near_duplicates
+from barlytics.llm.simhash import keep_one_of_each, linked_fingerprints, near_duplicates
 from barlytics.llm.token_counts import count_section_tokens
 from barlytics.llm.top_k import searchable, top_k
 from barlytics.llm.toxicity import fit_toxicity, score_toxicity
@@ -60,6 +60,13 @@ def test_near_duplicate_texts_keep_one(spark):
     assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 3, 8, 9]
 
 
+def test_fingerprints_link_without_a_broadcast(spark, capsys):
+    links = linked_fingerprints(spark.range(8).withColumnRenamed("id", "fingerprint"))
+    links.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(r) for r in links.collect()} == {(a, b) for b in range(8) for a in range(b) if a + b != 7}
+
+
 def test_repeated_passages_go_and_the_first_stays(spark):
     rows = [(1, "An opening of its own. " + PASSAGE, None, "x"), (2, "Another start altogether. " + PASSAGE + " And an end.", None, "y"),
             (3, "All rights reserved.", None, None), (4, "All rights reserved.", None, None), (5, None, None, None), (6, "", None, None)]
