@@ -2,7 +2,11 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from barlytics import jobs
+from barlytics.plans.sweep import spread_for_sweep
+from barlytics.sources.tables import read_table
 
 
 def plan_text(df):
@@ -32,3 +36,10 @@ def test_backtest_shuffles_bars_once(spark, sf001):
 def test_request_filter_reaches_scan(spark, sf001):
     text = plan_text(jobs.scan_prices(spark, sf001))
     assert "PushedFilters" in text and "IsNotNull(ticker)" in text
+
+
+def test_sweeps_deal_series_by_their_expanded_rows(spark, sf001):
+    bars = read_table(spark, sf001, "stock_prices")
+    many = bars.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20)))).withColumn("ticker", F.concat("ticker", "copy"))
+    single, fourfold = (spread_for_sweep(many, thresholds=n).rdd.getNumPartitions() for n in (1, 4))
+    assert single == -(-many.count() // (1_000_000 // 29)) and fourfold == -(-many.count() // (1_000_000 // 116))
