@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barlytics import SERIES_KEYS
 from barlytics.operators.series import row_number_col
-from barlytics.plans.sweep import annual_sharpe, sweep_ledgers
+from barlytics.plans.sweep import annual_sharpe, spread_for_sweep, sweep_ledgers
 
 NEAR = 1e-6  # ratios closer than this count as equal
 
@@ -34,7 +34,7 @@ def sweep_overfitting(
     ratios.  Every pair trades the whole series once; its returns shrink to a count,
     a sum and a sum of squares for each block, which every choice of blocks adds up again.
     """
-    counted = bars.withColumn("_bars", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where(F.col("_bars") >= blocks)
+    counted = spread_for_sweep(bars, grid, keys=keys).withColumn("_bars", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where(F.col("_bars") >= blocks)
     block = F.floor(F.lit(blocks) * (row_number_col() - 1) / F.col("_bars")).cast("int")
     pair = [*keys, "short_window", "long_window"]
     by_block = sweep_ledgers(counted, headlines, replies, grid, keys=keys).groupBy(*pair, block.alias("block")).agg(
