@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barlytics.operators.lookups import attach_company_name
 from barlytics.operators.runs import RUN_PARAMETERS, validate_runs
+from barlytics.operators.series import ROWS_PER_TASK, spread_series
 from barlytics.plans.strategy import generate_signals, run_backtest
 from barlytics.schemas import METRIC_COLUMNS
 from barlytics.sources.requests import bars_in_ranges
@@ -22,11 +23,23 @@ RUN_KEYS = ("run_id",)
 RUN_COLUMNS = ("run_id", "short_window", "long_window", "adx_threshold", "initial_capital")
 
 
+def request_series(runs: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each request's parameters and bars, whole requests dealt over enough tasks.
+
+    A request has at most one bar for each day of its range, and no more tasks
+    than requests are of use.
+    """
+    days = F.greatest(F.datediff("end_date", "start_date"), F.lit(0)).cast("bigint")
+    asked = runs.agg(F.count(F.lit(1)).alias("runs"), F.coalesce(F.sum(days), F.lit(0)).alias("days")).first()
+    series = bars_in_ranges(runs, bars, request_cols=RUN_COLUMNS)
+    return spread_series(series, RUN_KEYS, min(asked["days"], asked["runs"] * ROWS_PER_TASK))
+
+
 def _run_ledgers(
     runs: DataFrame, bars: DataFrame, headlines: DataFrame | None, replies: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
     """Ledger rows and the ten metrics for each request with at least one bar."""
-    series = bars_in_ranges(runs, bars, request_cols=RUN_COLUMNS)
+    series = request_series(runs, bars)
     signals = generate_signals(
         series,
         "short_window",

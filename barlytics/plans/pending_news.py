@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.operators.runs import validate_runs
+from barlytics.operators.series import spread_series
 from barlytics.operators.signals import daily_headlines, sentiment_candidates
-from barlytics.plans.batch import RUN_COLUMNS, RUN_KEYS, distinct_requests
+from barlytics.plans.batch import RUN_KEYS, distinct_requests, request_series
 from barlytics.plans.strategy import attach_news, indicator_signals
-from barlytics.sources.requests import bars_in_ranges
 
 
 def unanswered_news(headlines: DataFrame, replies: DataFrame) -> DataFrame:
@@ -33,10 +33,9 @@ def pending_headlines(runs: DataFrame, bars: DataFrame, headlines: DataFrame, re
     news = unanswered_news(headlines, replies)
     ids = news.select("date", "headline_id")
     first, members = distinct_requests(validate_runs(runs).where("valid").drop("valid", "error"))
-    series = bars_in_ranges(first, bars, request_cols=RUN_COLUMNS)
-    by_run = indicator_signals(series, "short_window", "long_window", "adx_threshold", keys=RUN_KEYS)
+    by_run = indicator_signals(request_series(first, bars), "short_window", "long_window", "adx_threshold", keys=RUN_KEYS)
     waiting = sentiment_candidates(attach_news(by_run, ids)).select(F.col("run_id").alias("first_run_id"), "ticker", "date", "headline_id")
-    default = sentiment_candidates(attach_news(indicator_signals(bars), ids)).select("ticker", "date", "headline_id")
+    default = sentiment_candidates(attach_news(indicator_signals(spread_series(bars)), ids)).select("ticker", "date", "headline_id")
     buys = waiting.join(members, "first_run_id").drop("first_run_id").unionByName(default, allowMissingColumns=True)
     return buys.join(news.select("headline_id", "headline"), "headline_id").groupBy("headline").agg(
         F.count_distinct("ticker", "date").alias("buys"), F.count_distinct("run_id").alias("runs"))

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from barlytics import jobs
+from barlytics.plans.batch import RUN_KEYS, request_series
 from barlytics.plans.sweep import spread_for_sweep
 from barlytics.sources.tables import read_table
 
@@ -43,3 +44,12 @@ def test_sweeps_deal_series_by_their_expanded_rows(spark, sf001):
     many = bars.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20)))).withColumn("ticker", F.concat("ticker", "copy"))
     single, fourfold = (spread_for_sweep(many, thresholds=n).rdd.getNumPartitions() for n in (1, 4))
     assert single == -(-many.count() // (1_000_000 // 29)) and fourfold == -(-many.count() // (1_000_000 // 116))
+
+
+def test_requests_are_dealt_by_their_days(spark, sf001):
+    bars = read_table(spark, sf001, "stock_prices")
+    ticker = bars.first()["ticker"]
+    runs = spark.range(1_000).selectExpr("id AS run_id", f"'{ticker}' AS ticker", "DATE'2010-01-01' AS start_date", "DATE'2020-01-01' AS end_date",
+                                         "5 AS short_window", "20 AS long_window", "25 AS adx_threshold", "1e5D AS initial_capital")
+    assert request_series(runs, bars).rdd.getNumPartitions() == -(-1_000 * 3_652 // 100_000)
+    assert request_series(runs.limit(3), bars).groupBy(*RUN_KEYS).count().count() <= 3
