@@ -25,6 +25,7 @@ from barlytics.operators.metrics import performance_summary as summarize
 from barlytics.operators.runs import duplicate_runs as find_duplicate_runs
 from barlytics.operators.runs import validate_runs as check_runs
 from barlytics.operators.sentiment import Classifier, classify_from_replies, classify_with_model
+from barlytics.operators.series import spread_series
 from barlytics.plans import account, batch, news_outcomes, overfitting, pending_news, report_check, report_text, strategy, sweep
 from barlytics.schemas import BAR_COLUMNS, METRIC_COLUMNS
 from barlytics.session import new_work_dir, write_once
@@ -44,6 +45,11 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stock_prices")
 
 
+def _series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bars, by ticker in tasks that can hold them with all indicators and ledger columns."""
+    return spread_series(_bars(spark, data_dir))
+
+
 def _news(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "headlines"), read_table(spark, data_dir, "sentiment_replies")
 
@@ -189,7 +195,7 @@ def crossover_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crossover_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crossover orders: +1 buy, -1 sell, 0 nothing, NULL on each ticker's first bar."""
-    return _plain_orders(_bars(spark, data_dir)).select("ticker", "date", "positions")
+    return _plain_orders(_series(spark, data_dir)).select("ticker", "date", "positions")
 
 
 def _gated(bars: DataFrame) -> DataFrame:
@@ -239,7 +245,7 @@ def sentiment_veto(spark: SparkSession, data_dir: str) -> DataFrame:
 def _default_signals(spark: SparkSession, data_dir: str, keep_internal: bool = False, with_text: bool = True) -> DataFrame:
     heads, reps = _news(spark, data_dir)
     return strategy.generate_signals(
-        _bars(spark, data_dir), SHORT, LONG, THRESHOLD, heads, reps, keep_internal=keep_internal, with_text=with_text
+        _series(spark, data_dir), SHORT, LONG, THRESHOLD, heads, reps, keep_internal=keep_internal, with_text=with_text
     )
 
 
@@ -295,29 +301,29 @@ def sentiment_model_scoring(spark: SparkSession, data_dir: str, classifier: Clas
 
 
 def _plain_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.account_ledger(_plain_orders(_bars(spark, data_dir)), CAPITAL)
+    return ledger.account_ledger(_plain_orders(_series(spark, data_dir)), CAPITAL)
 
 
 def cash_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running cash of a one-share-per-order account under the plain orders."""
-    df = ledger.cash_ledger(_plain_orders(_bars(spark, data_dir)), CAPITAL)
+    df = ledger.cash_ledger(_plain_orders(_series(spark, data_dir)), CAPITAL)
     return df.select("ticker", "date", "positions", "close", "cash")
 
 
 def share_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares held after each bar under the plain orders (never clamped)."""
-    return ledger.share_position(_plain_orders(_bars(spark, data_dir))).select("ticker", "date", "shares")
+    return ledger.share_position(_plain_orders(_series(spark, data_dir))).select("ticker", "date", "shares")
 
 
 def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash, shares, holdings and total value per bar under the plain orders."""
-    df = ledger.equity_curve(_plain_orders(_bars(spark, data_dir)), CAPITAL)
+    df = ledger.equity_curve(_plain_orders(_series(spark, data_dir)), CAPITAL)
     return df.select("ticker", "date", "cash", "shares", "holdings_value", "total_value")
 
 
 def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar-to-bar change of account value under the plain orders."""
-    df = ledger.period_returns(ledger.equity_curve(_plain_orders(_bars(spark, data_dir)), CAPITAL))
+    df = ledger.period_returns(ledger.equity_curve(_plain_orders(_series(spark, data_dir)), CAPITAL))
     return df.select("ticker", "date", "total_value", "returns")
 
 
@@ -333,7 +339,7 @@ def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed long trades of the plain orders with their returns."""
-    return ledger.round_trip_trades(_plain_orders(_bars(spark, data_dir)))
+    return ledger.round_trip_trades(_plain_orders(_series(spark, data_dir)))
 
 
 def _plain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -599,7 +605,7 @@ def ticker_news_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     heads, reps = _news(spark, data_dir)
     signals_df = strategy.generate_signals(
-        _bars(spark, data_dir), SHORT, LONG, THRESHOLD, heads, reps, by_ticker=True, keep_internal=True
+        _series(spark, data_dir), SHORT, LONG, THRESHOLD, heads, reps, by_ticker=True, keep_internal=True
     )
     return summarize(ledger.account_ledger(signals_df, CAPITAL), CAPITAL).select("ticker", *METRIC_COLUMNS)
 

@@ -5,7 +5,9 @@ import re
 from pyspark.sql import functions as F
 
 from barlytics import jobs
+from barlytics.operators.series import spread_series
 from barlytics.plans.batch import RUN_KEYS, request_series
+from barlytics.plans.strategy import indicator_signals
 from barlytics.plans.sweep import spread_for_sweep
 from barlytics.sources.tables import read_table
 
@@ -39,6 +41,17 @@ def test_request_filter_reaches_scan(spark, sf001):
     assert "PushedFilters" in text and "IsNotNull(ticker)" in text
 
 
+def test_tasks_hold_whole_series_and_no_more_rows_in_larger_tables(spark, sf001):
+    bars = read_table(spark, sf001, "stock_prices")
+    spread = spread_series(bars, rows_per_task=1_000)
+    assert spread.rdd.getNumPartitions() == -(-bars.count() // 1_000)
+    assert spread.withColumn("task", F.spark_partition_id()).groupBy("ticker").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
+    text = plan_text(indicator_signals(spread))
+    assert "REPARTITION_BY_NUM" in text and "ENSURE_REQUIREMENTS" not in text
+    columns = ["ticker", "date", "adx", "positions"]
+    assert indicator_signals(spread).select(columns).exceptAll(indicator_signals(bars).select(columns)).isEmpty()
+
+
 def test_sweeps_deal_series_by_their_expanded_rows(spark, sf001):
     bars = read_table(spark, sf001, "stock_prices")
     many = bars.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20)))).withColumn("ticker", F.concat("ticker", "copy"))
