@@ -204,7 +204,7 @@ def _gated(bars: DataFrame) -> DataFrame:
 
 def adx_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crossover orders with buys and sells zeroed where ADX is below 25."""
-    return _gated(_bars(spark, data_dir)).select("ticker", "date", "adx", "positions")
+    return _gated(_series(spark, data_dir)).select("ticker", "date", "adx", "positions")
 
 
 def attach_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
