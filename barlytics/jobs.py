@@ -636,7 +636,7 @@ def combined_account_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def strategy_vs_holding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return, Sharpe ratio and deepest drawdown of the default strategy and of holding one share, per ticker."""
     metrics = {"return_pct": "total_return_pct", "sharpe": "sharpe_ratio", "drawdown_pct": "max_drawdown_pct"}
-    held = summarize(account.held_share_ledger(_bars(spark, data_dir), CAPITAL), CAPITAL)
+    held = summarize(account.held_share_ledger(_series(spark, data_dir), CAPITAL), CAPITAL)
     sides = [df.select("ticker", *[F.col(m).alias(f"{side}_{name}") for name, m in metrics.items()])
              for side, df in (("strategy", _default_summary(spark, data_dir)), ("hold", held))]
     return sides[0].join(sides[1], "ticker").select("ticker", *[f"{side}_{name}" for name in metrics for side in ("strategy", "hold")])
