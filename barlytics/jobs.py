@@ -672,7 +672,7 @@ def run_report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades that the default strategy still has open after loading every delivery."""
-    bars = price_feed_ingest(spark, data_dir)
+    bars = spread_series(price_feed_ingest(spark, data_dir))
     orders = strategy.generate_signals(bars, SHORT, LONG, THRESHOLD, *_news(spark, data_dir), keep_internal=True, with_text=False)
     return ledger.open_trades(orders)
 
