@@ -215,7 +215,7 @@ def attach_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_news(spark: SparkSession, data_dir: str) -> DataFrame:
     heads, reps = _news(spark, data_dir)
-    return strategy.attach_news(_gated(_bars(spark, data_dir)), strategy.headline_labels(heads, reps))
+    return strategy.attach_news(_gated(_series(spark, data_dir)), strategy.headline_labels(heads, reps))
 
 
 def sentiment_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
