@@ -1,7 +1,9 @@
 """Plan shapes: pruned scans, partitioned windows, no Python outside the model step."""
 
 import re
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from barlytics import jobs
@@ -52,6 +54,14 @@ def test_tasks_hold_whole_series_and_no_more_rows_in_larger_tables(spark, sf001)
     assert indicator_signals(spread).select(columns).exceptAll(indicator_signals(bars).select(columns)).isEmpty()
 
 
+@pytest.mark.parametrize("name", [
+    "signal_generation",
+])
+def test_jobs_on_signals_deal_series_by_their_rows(spark, sf001, monkeypatch, name):
+    monkeypatch.setattr(jobs, "spread_series", partial(spread_series, rows_per_task=1_000))
+    assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, sf001))
+
+
 def test_sweeps_deal_series_by_their_expanded_rows(spark, sf001):
     bars = read_table(spark, sf001, "stock_prices")
     many = bars.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20)))).withColumn("ticker", F.concat("ticker", "copy"))
