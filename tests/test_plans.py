@@ -61,6 +61,7 @@ def test_tasks_hold_whole_series_and_no_more_rows_in_larger_tables(spark, sf001)
     "trade_markers",
     "trade_return_quantiles",
     "veto_audit",
+    "sentiment_veto",
 ])
 def test_jobs_on_signals_deal_series_by_their_rows(spark, sf001, monkeypatch, name):
     monkeypatch.setattr(jobs, "spread_series", partial(spread_series, rows_per_task=1_000))
