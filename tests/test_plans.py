@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barlytics import jobs
 from barlytics.operators.series import spread_series
+from barlytics.plans import sweep
 from barlytics.plans.batch import RUN_KEYS, request_series
 from barlytics.plans.strategy import indicator_signals
 from barlytics.plans.sweep import spread_for_sweep
@@ -75,6 +76,14 @@ def test_sweeps_deal_series_by_their_expanded_rows(spark, sf001):
     assert single == -(-many.count() // (1_000_000 // 29)) and fourfold == -(-many.count() // (1_000_000 // 116))
 
 
+@pytest.mark.parametrize("name", [
+    "sweep_sharpe_percentiles",
+])
+def test_jobs_on_the_sweep_deal_series_by_their_expanded_rows(spark, sf001, monkeypatch, name):
+    monkeypatch.setattr(sweep, "EXPANDED_ROWS_PER_TASK", 29_000)
+    assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, sf001))
+
+
 def test_requests_are_dealt_by_their_days(spark, sf001):
     bars = read_table(spark, sf001, "stock_prices")
     ticker = bars.first()["ticker"]
