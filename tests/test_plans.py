@@ -78,6 +78,7 @@ def test_sweeps_deal_series_by_their_expanded_rows(spark, sf001):
 
 @pytest.mark.parametrize("name", [
     "sweep_sharpe_percentiles",
+    "best_parameters_per_ticker",
 ])
 def test_jobs_on_the_sweep_deal_series_by_their_expanded_rows(spark, sf001, monkeypatch, name):
     monkeypatch.setattr(sweep, "EXPANDED_ROWS_PER_TASK", 29_000)
