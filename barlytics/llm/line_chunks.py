@@ -4,8 +4,8 @@ A line ends at a line break or a sentence end.  From every line on, and up to
 every line, the shortest run of lines that holds enough characters is a window.
 A window depends on nothing outside it, so a passage has the same windows
 wherever it stands, and its windows cover all its lines, be it one long line or
-hundreds of short ones.  Lines go that lie in a window which also stands in a
-document with a smaller id.
+hundreds of short ones.  Windows with equal hashes are compared byte for byte.
+Lines go that lie in a window which also stands in a document with a smaller id.
 """
 
 from __future__ import annotations
@@ -54,13 +54,18 @@ def _window_sizes(lines: Column, min_chars: int) -> Column:
     return F.transform(runs, lambda run: F.octet_length(run) - F.octet_length(F.replace(run, F.lit("A"), F.lit(""))) + 1)
 
 
+def _window_hash(line_hashes: Column) -> Column:
+    """Brings windows together that may be equal; their text then decides."""
+    return F.xxhash64(line_hashes)
+
+
 def passage_windows(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
-    """One row per window: document, first and last line (from 1) and two hashes.
+    """One row per window: document, first and last line (from 1) and a hash.
 
     From each line on, the shortest run of lines that holds ``min_chars`` is a
     window, and so is the one up to each line.  White space at line ends and blank
     lines do not tell windows apart.  Blank lines between two others belong to the
-    one before them.  A window is hashed from its lines' hashes, 96 bits in all.
+    one before them.  A window is hashed from its lines' hashes.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     numbered = F.transform(text_lines(whole), lambda x, i: F.struct((i + 1).alias("at"), F.rtrim(x, F.lit(_BLANK)).alias("line")))
@@ -74,9 +79,8 @@ def passage_windows(docs: DataFrame, text: str = "text", min_chars: int = MIN_CH
         following = F.coalesce(i + 1 + F.get("_sizes", i + 1), F.size("_hashes") + 1)
 
         def window(stop: Column) -> Column:
-            part = F.slice("_hashes", i + 1, stop - i)
             return F.struct(F.get("_at", i).alias("start"), F.coalesce(F.get("_at", stop) - 1, F.get("_at", stop - 1)).alias("end"),
-                            F.xxhash64(part).alias("hash"), F.hash(part).alias("check"))
+                            _window_hash(F.slice("_hashes", i + 1, stop - i)).alias("hash"))
 
         return F.transform(F.sequence(end, F.greatest(end, following - 1)), window)
 
@@ -84,19 +88,50 @@ def passage_windows(docs: DataFrame, text: str = "text", min_chars: int = MIN_CH
 
 
 def _repeated_windows(windows: DataFrame) -> DataFrame:
-    """The windows that also stand in a document with a smaller id.
+    """The windows whose hash stands in several documents, with the smallest of these as ``first``.
 
-    The few windows that make up more than 1 in ``MAX_COMMON`` of all places are
+    The few hashes that make up more than 1 in ``MAX_COMMON`` of all places are
     looked up in a broadcast table, which can't have more rows than that; their
     places are never brought together.
     """
-    keys = ["hash", "check"]
-    found = windows.groupBy(*keys).agg(F.min("_doc").alias("first"), F.max("_doc").alias("last"), F.count(F.lit(1)).alias("places"))
+    found = windows.groupBy("hash").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last"), F.count(F.lit(1)).alias("places"))
     repeated = found.filter("first < last").drop("last")
     common = F.col("places") > windows.count() / MAX_COMMON
     few = F.broadcast(repeated.filter(common).drop("places"))
-    others = windows.join(few, keys, "left_anti").join(repeated.filter(~common).drop("places"), keys)
-    return windows.join(few, keys).unionByName(others).filter("_doc > first")
+    others = windows.join(few, "hash", "left_anti").join(repeated.filter(~common).drop("places"), "hash")
+    return windows.join(few, "hash").unionByName(others)
+
+
+def _window_texts(docs: DataFrame, text: str, repeated: DataFrame) -> DataFrame:
+    """The ``repeated`` windows of each document, one per row, with their lines as ``passage``."""
+    keys = ["_doc", "_text"]
+    concerned = _keyed(docs, text).join(stored(repeated.select(*keys), "concerned"), keys, "left_semi")
+    lines = concerned.select(*keys, F.transform(text_lines(F.coalesce(F.col(text), F.lit(""))), lambda x: F.rtrim(x, F.lit(_BLANK))).alias("_lines"))
+
+    def with_text(w: Column) -> Column:
+        covered = F.array_remove(F.slice("_lines", w["start"], w["end"] - w["start"] + 1), "")
+        return F.struct(w["start"].alias("start"), w["end"].alias("end"), w["hash"].alias("hash"), F.array_join(covered, "\n").alias("passage"))
+
+    return lines.join(repeated, keys).select(*keys, F.inline(F.transform("_windows", with_text)))
+
+
+def _copied_windows(docs: DataFrame, text: str, windows: DataFrame) -> DataFrame:
+    """Per document, as ``_copied``, its windows that also stand in a document with a smaller id.
+
+    All texts behind a hash are compared.  Where they differ, each text has a
+    first document of its own.
+    """
+    keys = ["_doc", "_text"]
+    listed = F.collect_list(F.struct("start", "end", "hash", "first")).alias("_windows")
+    repeated = stored(_repeated_windows(windows).groupBy(*keys).agg(listed), "repeated")
+    texts = _window_texts(docs, text, repeated)
+    differing = stored(texts.select("hash", "passage").distinct().groupBy("hash").count().filter("count > 1").select("hash"), "differing")
+    if not differing.isEmpty():
+        mixed = texts.join(differing, "hash")
+        own = mixed.join(mixed.groupBy("hash", "passage").agg(F.min("_doc").alias("first")), ["hash", "passage"])
+        alike = repeated.select(*keys, F.inline("_windows")).join(differing, "hash", "left_anti")
+        repeated = alike.unionByName(own.drop("passage")).groupBy(*keys).agg(listed)
+    return repeated.select(*keys, F.filter("_windows", lambda w: w["first"] < F.col("_doc")).alias("_copied")).filter(F.size("_copied") > 0)
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", removed: str = "removed_lines", min_chars: int = MIN_CHARS) -> DataFrame:
@@ -109,8 +144,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", removed: str =
     come after all others.
     """
     windows = stored(passage_windows(docs, text, min_chars), "windows")
-    cuts = stored(_repeated_windows(windows).groupBy("_doc", "_text").agg(F.collect_set(F.struct("start", "end")).alias("_w")).select(
-        "_doc", "_text", F.array_distinct(F.flatten(F.transform("_w", lambda w: F.sequence(w["start"], w["end"])))).alias("_cut")), "cuts")
+    covered = F.flatten(F.transform("_copied", lambda w: F.sequence(w["start"], w["end"])))
+    cuts = stored(_copied_windows(docs, text, windows).select("_doc", "_text", F.array_distinct(covered).alias("_cut")), "cuts")
     whole = F.coalesce(F.col(text), F.lit(""))
     joined = _keyed(docs.drop(removed), text).join(cuts, ["_doc", "_text"], "left")
     lines = F.when(F.col("_cut").isNotNull(), text_lines(whole))

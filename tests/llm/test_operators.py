@@ -5,6 +5,7 @@ import base64
 import numpy as np
 from pyspark.sql import functions as F
 
+from barlytics.llm import line_chunks
 from barlytics.llm.cap_filters import embedding_near_duplicates
 from barlytics.llm.components import connected_components
 from barlytics.llm.line_chunks import remove_repeated_passages
@@ -102,6 +103,14 @@ def test_passages_of_short_lines_go_whole_as_by_brute_force(spark):
     assert got == expected and "Verse" in got[3] and "Verse" not in got[8]
 
 
+def test_passages_with_equal_hashes_but_other_text_stay(spark, monkeypatch):
+    monkeypatch.setattr(line_chunks, "_window_hash", lambda lines: F.size(lines).cast("bigint"))
+    one, other = ("".join(f"{word} {i} of a passage that runs on.\n" for i in range(9)) for word in ("Line", "Part"))
+    rows = [(1, one, None, None), (2, other, None, None), (3, "Own.\n" + other, None, None), (4, one + "Own.", None, None)]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: one, 2: other, 3: "Own.\n", 4: "Own."}
+
+
 def test_mix_meets_targets_with_whole_copies(spark):
     rng = np.random.default_rng(2)
     rows = [(i, "w " * int(rng.integers(0, 60)), [None, "a", "b", "c"][i % 4], None) for i in range(400)] + [(None, None, "a", None)]
