@@ -5,6 +5,7 @@ import base64
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import cut_repeated_passages
 from barlytics.llm import line_chunks
 from barlytics.llm.cap_filters import embedding_near_duplicates
 from barlytics.llm.components import connected_components
@@ -111,6 +112,13 @@ def test_passages_with_equal_hashes_but_other_text_stay(spark, monkeypatch):
     assert got == {1: one, 2: other, 3: "Own.\n", 4: "Own."}
 
 
+def test_the_training_mix_keeps_passages_that_only_share_a_hash(spark, monkeypatch):
+    monkeypatch.setattr(line_chunks, "_window_hash", lambda lines: F.size(lines).cast("bigint"))
+    rows = [(i, "".join(f"{word} {k} of a passage that runs on.\n" for k in range(9)), None, None) for i, word in enumerate(("Line", "Part", "Line"))]
+    got = {r["doc_id"]: r["text"] for r in cut_repeated_passages(spark, spark.createDataFrame(rows, DOCS), "").collect()}
+    assert got == {0: rows[0][1], 1: rows[1][1], 2: ""}
+
+
 def test_mix_meets_targets_with_whole_copies(spark):
     rng = np.random.default_rng(2)
     rows = [(i, "w " * int(rng.integers(0, 60)), [None, "a", "b", "c"][i % 4], None) for i in range(400)] + [(None, None, "a", None)]
