@@ -1,11 +1,14 @@
-"""Remove passages that repeat across documents, by windows of lines.
-
-A line ends at a line break or a sentence end.  From every line on, and up to
-every line, the shortest run of lines that holds enough characters is a window.
-A window depends on nothing outside it, so a passage has the same windows
-wherever it stands, and its windows cover all its lines, be it one long line or
-hundreds of short ones.  Windows with equal hashes are compared byte for byte.
-Lines go that lie in a window which also stands in a document with a smaller id.
+"""Remove passages that repeat across documents, by content-defined chunks of lines.
+
+A line ends at a line break or a sentence end.  Lines' own hashes decide where
+chunks end, so long passages fall into the same chunks wherever they stand.
+Chunks with equal hashes are compared byte for byte, and those that also stand
+in a document with a smaller id go.
+
+Shorter passages, and the ends of long ones, need not fill a chunk.  They are
+found by windows: from every line on, and up to every line, the shortest run of
+lines that holds enough characters.  A passage's windows cover all its lines, be
+it one long line or hundreds of short ones.  They are compared like chunks.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from barlytics.llm.tables import stored
 
 LINE_END = r"(?<=\n|[.!?] )"
 MIN_CHARS = 200  # shorter repeats are everyday phrases and stay
+CHUNK_LINES = 16  # on average; a power of two
 MAX_COMMON = 10_000  # windows so common that one task could not hold all places of one
 NO_ID = 2**63 - 1
 _MARK = "\u0001"
@@ -59,32 +63,66 @@ def _window_hash(line_hashes: Column) -> Column:
     return F.xxhash64(line_hashes)
 
 
-def passage_windows(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
-    """One row per window: document, first and last line (from 1) and a hash.
+def _run(first: Column, stop: Column) -> Column:
+    """The lines from index ``first`` (from 0) to before ``stop``: first and last line number, and a hash.
 
-    From each line on, the shortest run of lines that holds ``min_chars`` is a
-    window, and so is the one up to each line.  White space at line ends and blank
-    lines do not tell windows apart.  Blank lines between two others belong to the
-    one before them.  A window is hashed from its lines' hashes.
+    Blank lines between two others belong to the one before them.
+    """
+    return F.struct(F.get("_at", first).alias("start"), F.coalesce(F.get("_at", stop) - 1, F.get("_at", stop - 1)).alias("end"),
+                    _window_hash(F.slice("_hashes", first + 1, stop - first)).alias("hash"))
+
+
+def hashed_lines(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
+    """Per document, the numbers (from 1), hashes and window sizes of its lines, and where its chunks end.
+
+    Blank lines and white space at line ends don't count.  A chunk ends after each
+    line whose own hash says so, so a passage is cut alike wherever it stands.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     numbered = F.transform(text_lines(whole), lambda x, i: F.struct((i + 1).alias("at"), F.rtrim(x, F.lit(_BLANK)).alias("line")))
     split = _keyed(docs, text).select("_doc", "_text", F.filter(numbered, lambda x: x["line"] != "").alias("_lines"))
-    placed = split.select("_doc", "_text", F.col("_lines.at").alias("_at"), F.transform("_lines.line", lambda x: F.xxhash64(x)).alias("_hashes"),
+    hashed = split.select("_doc", "_text", F.col("_lines.at").alias("_at"), F.transform("_lines.line", lambda x: F.xxhash64(x)).alias("_hashes"),
                           _window_sizes(F.col("_lines.line"), min_chars).alias("_sizes"))
+    ends = F.transform("_hashes", lambda h, i: F.when((h.bitwiseAND(F.lit(CHUNK_LINES - 1)) == 0) | (i + 1 == F.size("_hashes")), i + 1))
+    return hashed.withColumn("_ends", F.array_compact(ends))
+
+
+def _chunk_start(k: Column) -> Column:
+    return F.when(k > 0, F.get("_ends", k - 1)).otherwise(0)
+
+
+def passage_chunks(lines: DataFrame) -> DataFrame:
+    """One row per chunk that holds enough characters: document, first and last line (from 1) and a hash."""
+    chunks = F.transform("_ends", lambda stop, k: F.when(F.get("_sizes", _chunk_start(k)) <= stop - _chunk_start(k), _run(_chunk_start(k), stop)))
+    return lines.select("_doc", "_text", F.inline(F.array_compact(chunks)))
+
+
+def passage_windows(lines: DataFrame, copied_chunks: DataFrame) -> DataFrame:
+    """One row per window: document, first and last line (from 1) and a hash.
+
+    From each line on, the shortest run of lines that holds enough characters is a
+    window, and so is the one up to each line.  Lines whose windows all lie within a
+    copied chunk are left out: the chunk's first document has these windows too.
+    """
+    def copied_up_to(stop: Column, k: Column) -> Column:
+        """For each line of a chunk: the chunk's end if it is a copy, else 0."""
+        is_copy = F.array_contains("_copied.start", F.get("_at", _chunk_start(k)))
+        return F.array_repeat(F.when(is_copy, stop).otherwise(0), stop - _chunk_start(k))
+
+    def last_stop(size: Column, i: Column) -> Column:
+        return F.greatest(i + size, F.coalesce(i + F.get("_sizes", i + 1), F.size("_hashes")))
 
     def from_line(size: Column, i: Column) -> Column:
         """Windows that start at line i (from 0): up to its own end, and up to each line before the next one's end."""
-        end = i + size
-        following = F.coalesce(i + 1 + F.get("_sizes", i + 1), F.size("_hashes") + 1)
-
-        def window(stop: Column) -> Column:
-            return F.struct(F.get("_at", i).alias("start"), F.coalesce(F.get("_at", stop) - 1, F.get("_at", stop - 1)).alias("end"),
-                            _window_hash(F.slice("_hashes", i + 1, stop - i)).alias("hash"))
+        return F.transform(F.sequence(i + size, last_stop(size, i)), lambda stop: _run(i, stop))
 
-        return F.transform(F.sequence(end, F.greatest(end, following - 1)), window)
+    def beyond_copy(size: Column, i: Column) -> Column:
+        return F.when(last_stop(size, i) > F.get("_known", i), from_line(size, i))
 
-    return placed.select("_doc", "_text", F.inline(F.flatten(F.transform("_sizes", from_line))))
+    known = F.when(F.col("_copied").isNotNull(), F.flatten(F.transform("_ends", copied_up_to)))
+    joined = lines.join(copied_chunks, ["_doc", "_text"], "left").withColumn("_known", known)
+    windows = F.when(F.col("_copied").isNull(), F.transform("_sizes", from_line)).otherwise(F.array_compact(F.transform("_sizes", beyond_copy)))
+    return joined.select("_doc", "_text", F.inline(F.flatten(windows)))
 
 
 def _repeated_windows(windows: DataFrame) -> DataFrame:
@@ -143,9 +181,11 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", removed: str =
     share a ``doc_id`` do not count as repeats of each other, and rows without one
     come after all others.
     """
-    windows = stored(passage_windows(docs, text, min_chars), "windows")
-    covered = F.flatten(F.transform("_copied", lambda w: F.sequence(w["start"], w["end"])))
-    cuts = stored(_copied_windows(docs, text, windows).select("_doc", "_text", F.array_distinct(covered).alias("_cut")), "cuts")
+    hashed = stored(hashed_lines(docs, text, min_chars), "lines")
+    chunks = stored(_copied_windows(docs, text, stored(passage_chunks(hashed), "chunks")), "copied")
+    windows = _copied_windows(docs, text, stored(passage_windows(hashed, chunks), "windows"))
+    covered = F.flatten(F.transform(F.flatten(F.collect_list("_copied")), lambda w: F.sequence(w["start"], w["end"])))
+    cuts = stored(chunks.unionByName(windows).groupBy("_doc", "_text").agg(F.array_distinct(covered).alias("_cut")), "cuts")
     whole = F.coalesce(F.col(text), F.lit(""))
     joined = _keyed(docs.drop(removed), text).join(cuts, ["_doc", "_text"], "left")
     lines = F.when(F.col("_cut").isNotNull(), text_lines(whole))

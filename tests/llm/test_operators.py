@@ -9,7 +9,7 @@ from corpus_pipeline import cut_repeated_passages
 from barlytics.llm import line_chunks
 from barlytics.llm.cap_filters import embedding_near_duplicates
 from barlytics.llm.components import connected_components
-from barlytics.llm.line_chunks import remove_repeated_passages
+from barlytics.llm.line_chunks import hashed_lines, passage_chunks, remove_repeated_passages
 from barlytics.llm.mixing import mix_sources
 from barlytics.llm.simhash import keep_one_of_each, linked_fingerprints, near_duplicates
 from barlytics.llm.token_counts import count_section_tokens
@@ -112,6 +112,16 @@ def test_passages_with_equal_hashes_but_other_text_stay(spark, monkeypatch):
     assert got == {1: one, 2: other, 3: "Own.\n", 4: "Own."}
 
 
+def test_long_passages_fall_into_the_same_chunks_in_any_surroundings(spark, monkeypatch):
+    shared = "".join(f"Line {i} of a passage that two documents share.\n" for i in range(300))
+    docs = spark.createDataFrame([(1, "Own start.\n" + shared, None, None), (2, shared + "Own end.", None, None)], DOCS)
+    chunks = [{r["hash"] for r in passage_chunks(hashed_lines(docs)).where(F.col("_doc") == i).collect()} for i in (1, 2)]
+    assert len(chunks[0] & chunks[1]) > 5 and len(chunks[0] ^ chunks[1]) <= 4
+    monkeypatch.setattr(line_chunks, "passage_windows", lambda lines, copied: passage_chunks(lines).limit(0))
+    by_chunks = {r["doc_id"]: r["removed_lines"] for r in remove_repeated_passages(docs).collect()}
+    assert by_chunks[1] == 0 and by_chunks[2] > 150
+
+
 def test_the_training_mix_keeps_passages_that_only_share_a_hash(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_window_hash", lambda lines: F.size(lines).cast("bigint"))
     rows = [(i, "".join(f"{word} {k} of a passage that runs on.\n" for k in range(9)), None, None) for i, word in enumerate(("Line", "Part", "Line"))]
