@@ -12,6 +12,7 @@ from barlytics.schemas import BAR_COLUMNS, PRICE_FEED
 
 PRICES = ("open", "high", "low", "close")
 VALUES = (*PRICES, "volume")
+PARSED = "_date"
 
 
 def read_bar_feed(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
@@ -28,11 +29,20 @@ def _missing(value: Column) -> Column:
     return value.isNull() | F.isnan(value)
 
 
+def with_parsed_dates(feed: DataFrame) -> DataFrame:
+    """The columns a load needs and the parsed date in ``_date``, for callers that keep the rows and read them several times."""
+    return feed.select("ticker", "bar_date", *VALUES, "batch_id", "landed_at", parse_bar_date(F.col("bar_date")).alias(PARSED))
+
+
+def _bar_date(feed: DataFrame) -> Column:
+    return F.col(PARSED) if PARSED in feed.columns else parse_bar_date(F.col("bar_date"))
+
+
 def rejection_reason(feed: DataFrame) -> Column:
     """Why the load rejects a feed row, or NULL for a valid row."""
     bad_price = _missing(F.col("open")) | _missing(F.col("high")) | _missing(F.col("low")) | _missing(F.col("close"))
     return (
-        F.when(parse_bar_date(F.col("bar_date")).isNull(), F.lit("bad_date"))
+        F.when(_bar_date(feed).isNull(), F.lit("bad_date"))
         .when(bad_price, F.lit("missing_price"))
         .when(F.col("volume").isNull(), F.lit("missing_volume"))
     )
@@ -48,7 +58,7 @@ def normalize_feed_bars(feed: DataFrame) -> DataFrame:
     """Typed bar rows with lineage: parsed date, NaN prices as NULL; unparseable dates dropped."""
     return feed.select(
         "ticker",
-        parse_bar_date(F.col("bar_date")).alias("date"),
+        _bar_date(feed).alias("date"),
         *[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) for c in PRICES],
         "volume",
         "batch_id",

@@ -21,7 +21,7 @@ from barlytics.plans import batch
 from barlytics.plans.continuation import can_go_on, continued_signals, whole_signals
 from barlytics.plans.strategy import headline_labels
 from barlytics.schemas import BACKTEST_RUNS, BAR_COLUMNS, METRIC_COLUMNS
-from barlytics.sources.feed import valid_feed_bars
+from barlytics.sources.feed import valid_feed_bars, with_parsed_dates
 from barlytics.sources.reports import build_reports
 from barlytics.sources.store import latest_dates
 from barlytics.streaming.bar_store import UpsertBarStore
@@ -40,14 +40,19 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
 # ---------------------------------------------------------------- bar load
 
 
+def _load(store: UpsertBarStore, batch_df: DataFrame, epoch: int) -> None:
+    """Upsert a micro-batch, whose dates are parsed once for all the passes over it."""
+    parsed = with_parsed_dates(batch_df).persist()
+    store.upsert(parsed, epoch)
+    parsed.unpersist()
+
+
 def start_feed_ingest(deliveries: DataFrame, store: UpsertBarStore, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Upsert each micro-batch of deliveries into ``store`` (invalid rows quarantined)."""
 
     def handle(batch_df: DataFrame, epoch: int) -> None:
-        batch_df.persist()
-        store.upsert(batch_df, epoch)
-        batch_df.unpersist()
+        _load(store, batch_df, epoch)
 
     return _start(deliveries, handle, checkpoint, available_now=available_now)
 

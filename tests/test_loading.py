@@ -6,7 +6,8 @@ import pandas as pd
 import pytest
 
 from barlytics import jobs
-from barlytics.sources.feed import valid_feed_bars
+from barlytics.schemas import PRICE_FEED
+from barlytics.sources.feed import quarantine, valid_feed_bars, with_parsed_dates
 from barlytics.sources.requests import missing_ranges, price_coverage, sync_prices
 from barlytics.sources.store import BarStore, append_prices
 from barlytics.session import new_work_dir
@@ -182,3 +183,15 @@ def test_scan_of_one_year_reads_one_folder(spark):
     plan = year._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
     assert sorted(r.date for r in store.read(end=dt.date(2020, 3, 1)).collect()) == [days[0], days[0], days[1]]
+
+
+def test_dates_are_parsed_once_for_all_passes_over_kept_rows(spark):
+    landed = dt.datetime(2024, 1, 5)
+    days = ["2024-01-03", "2024-01-04 23:00:00-05:00", "2024-02-30", None]  # made up, two of them not dates
+    feed = spark.createDataFrame([("A", day, 1.0, 2.0, 0.5, 1.5, volume, 0.0, 0.0, 1, landed) for day in days for volume in (7, None)], PRICE_FEED)
+    parsed = with_parsed_dates(feed).persist()
+    for step in (quarantine, valid_feed_bars):
+        assert sorted(map(str, step(parsed).collect())) == sorted(map(str, step(feed).collect()))
+        plan = step(parsed)._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+        assert "RLIKE" not in plan.upper()
+    parsed.unpersist()
