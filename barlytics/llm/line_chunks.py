@@ -133,43 +133,49 @@ def _repeated_windows(windows: DataFrame) -> DataFrame:
     places are never brought together.
     """
     found = windows.groupBy("hash").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last"), F.count(F.lit(1)).alias("places"))
-    repeated = found.filter("first < last").drop("last")
+    repeated = stored(found.filter("first < last").drop("last"), "hashes")
     common = F.col("places") > windows.count() / MAX_COMMON
     few = F.broadcast(repeated.filter(common).drop("places"))
     others = windows.join(few, "hash", "left_anti").join(repeated.filter(~common).drop("places"), "hash")
-    return windows.join(few, "hash").unionByName(others)
+    return stored(windows.join(few, "hash").unionByName(others), "repeated")
+
+
+def _copies(repeated: DataFrame) -> DataFrame:
+    """Per document, as ``_copied``, its windows that also stand in a document with a smaller id."""
+    return repeated.filter("first < _doc").groupBy("_doc", "_text").agg(F.collect_list(F.struct("start", "end")).alias("_copied"))
 
 
 def _window_texts(docs: DataFrame, text: str, repeated: DataFrame) -> DataFrame:
-    """The ``repeated`` windows of each document, one per row, with their lines as ``passage``."""
+    """The ``repeated`` windows with their lines as ``passage``."""
     keys = ["_doc", "_text"]
-    concerned = _keyed(docs, text).join(stored(repeated.select(*keys), "concerned"), keys, "left_semi")
-    lines = concerned.select(*keys, F.transform(text_lines(F.coalesce(F.col(text), F.lit(""))), lambda x: F.rtrim(x, F.lit(_BLANK))).alias("_lines"))
+    listed = repeated.groupBy(*keys).agg(F.collect_list(F.struct("start", "end", "hash")).alias("_windows"))
+    concerned = _keyed(docs, text).select(*keys, F.coalesce(F.col(text), F.lit("")).alias("_whole")).join(listed, keys)
+    lines = concerned.select(*keys, "_windows", F.transform(text_lines(F.col("_whole")), lambda x: F.rtrim(x, F.lit(_BLANK))).alias("_lines"))
 
     def with_text(w: Column) -> Column:
         covered = F.array_remove(F.slice("_lines", w["start"], w["end"] - w["start"] + 1), "")
         return F.struct(w["start"].alias("start"), w["end"].alias("end"), w["hash"].alias("hash"), F.array_join(covered, "\n").alias("passage"))
 
-    return lines.join(repeated, keys).select(*keys, F.inline(F.transform("_windows", with_text)))
+    return lines.select(*keys, F.inline(F.transform("_windows", with_text)))
 
 
-def _copied_windows(docs: DataFrame, text: str, windows: DataFrame) -> DataFrame:
-    """Per document, as ``_copied``, its windows that also stand in a document with a smaller id.
+def _copied_passages(docs: DataFrame, text: str, lines: DataFrame) -> DataFrame:
+    """Per document, as ``_copied``, its chunks and windows that also stand in a document with a smaller id.
 
-    All texts behind a hash are compared.  Where they differ, each text has a
-    first document of its own.
+    All texts behind a hash are compared, those of chunks and windows at once, so
+    that the documents are looked up only once.  Where they differ, each text has a
+    first document of its own, and windows cover the chunks concerned, too.
     """
-    keys = ["_doc", "_text"]
-    listed = F.collect_list(F.struct("start", "end", "hash", "first")).alias("_windows")
-    repeated = stored(_repeated_windows(windows).groupBy(*keys).agg(listed), "repeated")
-    texts = _window_texts(docs, text, repeated)
-    differing = stored(texts.select("hash", "passage").distinct().groupBy("hash").count().filter("count > 1").select("hash"), "differing")
+    chunks = _repeated_windows(stored(passage_chunks(lines), "chunks"))
+    repeated = chunks.unionByName(_repeated_windows(stored(passage_windows(lines, _copies(chunks)), "windows")))
+    passages = _window_texts(docs, text, repeated).select("hash", "passage").distinct()
+    differing = stored(passages.groupBy("hash").count().filter("count > 1").select("hash"), "differing")
     if not differing.isEmpty():
-        mixed = texts.join(differing, "hash")
-        own = mixed.join(mixed.groupBy("hash", "passage").agg(F.min("_doc").alias("first")), ["hash", "passage"])
-        alike = repeated.select(*keys, F.inline("_windows")).join(differing, "hash", "left_anti")
-        repeated = alike.unionByName(own.drop("passage")).groupBy(*keys).agg(listed)
-    return repeated.select(*keys, F.filter("_windows", lambda w: w["first"] < F.col("_doc")).alias("_copied")).filter(F.size("_copied") > 0)
+        alike = chunks.join(differing, "hash", "left_anti")
+        windows = _repeated_windows(stored(passage_windows(lines, _copies(alike)), "windows"))
+        texts = _window_texts(docs, text, chunks.unionByName(windows))
+        repeated = texts.join(texts.groupBy("hash", "passage").agg(F.min("_doc").alias("first")), ["hash", "passage"])
+    return _copies(repeated)
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", removed: str = "removed_lines", min_chars: int = MIN_CHARS) -> DataFrame:
@@ -182,10 +188,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", removed: str =
     come after all others.
     """
     hashed = stored(hashed_lines(docs, text, min_chars), "lines")
-    chunks = stored(_copied_windows(docs, text, stored(passage_chunks(hashed), "chunks")), "copied")
-    windows = _copied_windows(docs, text, stored(passage_windows(hashed, chunks), "windows"))
-    covered = F.flatten(F.transform(F.flatten(F.collect_list("_copied")), lambda w: F.sequence(w["start"], w["end"])))
-    cuts = stored(chunks.unionByName(windows).groupBy("_doc", "_text").agg(F.array_distinct(covered).alias("_cut")), "cuts")
+    covered = F.flatten(F.transform("_copied", lambda w: F.sequence(w["start"], w["end"])))
+    cuts = stored(_copied_passages(docs, text, hashed).select("_doc", "_text", F.array_distinct(covered).alias("_cut")), "cuts")
     whole = F.coalesce(F.col(text), F.lit(""))
     joined = _keyed(docs.drop(removed), text).join(cuts, ["_doc", "_text"], "left")
     lines = F.when(F.col("_cut").isNotNull(), text_lines(whole))

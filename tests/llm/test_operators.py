@@ -122,6 +122,16 @@ def test_long_passages_fall_into_the_same_chunks_in_any_surroundings(spark, monk
     assert by_chunks[1] == 0 and by_chunks[2] > 150
 
 
+def test_texts_of_chunks_and_windows_are_looked_up_together(spark, monkeypatch):
+    lookups, look_up = [], line_chunks._window_texts
+    monkeypatch.setattr(line_chunks, "_window_texts", lambda *args: lookups.append(args) or look_up(*args))
+    shared = "".join(f"Line {i} of a passage that two documents share.\n" for i in range(300))
+    docs = spark.createDataFrame([(1, shared + PASSAGE, None, None), (2, shared, None, None), (3, f"Before.\n{PASSAGE}", None, None)], DOCS)
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(docs).collect()}
+    assert got == {1: shared + PASSAGE, 2: "", 3: "Before.\n"}
+    assert len(lookups) == 1
+
+
 def test_the_training_mix_keeps_passages_that_only_share_a_hash(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_window_hash", lambda lines: F.size(lines).cast("bigint"))
     rows = [(i, "".join(f"{word} {k} of a passage that runs on.\n" for k in range(9)), None, None) for i, word in enumerate(("Line", "Part", "Line"))]
